@@ -3,7 +3,9 @@
 *Scored rows* are the distinct logged decisions (a row logged twice
 counts once) with a known outcome and a probability.  ``p`` is P(good),
 the second probability element, and ``m`` the margin, the second
-raw-prediction element.  Each job projects only the columns it needs
+raw-prediction element.  Rankings use ``p``: it is a strictly increasing
+function of ``m``, so both give the same AUC, and ``p`` is present on
+every scored row even where the raw prediction was not logged.  Each job projects only the columns it needs
 before the de-duplicating shuffle.
 """
 
@@ -59,11 +61,11 @@ def scored_decisions(spark: SparkSession, data_dir: str, need_prediction: bool =
 
 
 def decision_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exact_auc(scored_decisions(spark, data_dir), [VERSION], "m")
+    return exact_auc(scored_decisions(spark, data_dir), [VERSION], "p")
 
 
 def decision_auc_binned(spark: SparkSession, data_dir: str, num_bins: int = 1000) -> DataFrame:
-    return binned_auc(scored_decisions(spark, data_dir), [VERSION], "m", num_bins=num_bins)
+    return binned_auc(scored_decisions(spark, data_dir), [VERSION], "p", num_bins=num_bins)
 
 
 def decision_auc_grade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +153,7 @@ def decision_score_histogram(spark: SparkSession, data_dir: str, bins: int = 30)
 def monthly_auc_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = scored_decisions(spark, data_dir, extra=("decided_at",))
     scored = scored.withColumn("month", utc_month("decided_at"))
-    return exact_auc(scored, [VERSION, "month"], "m")
+    return exact_auc(scored, [VERSION, "month"], "p")
 
 
 def _with_application(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
@@ -163,7 +165,7 @@ def _with_application(spark: SparkSession, data_dir: str, cols: list[str]) -> Da
 
 def auc_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = _with_application(spark, data_dir, ["channel"])
-    return exact_auc(joined, [VERSION, "channel"], "m")
+    return exact_auc(joined, [VERSION, "channel"], "p")
 
 
 def auc_by_broker_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +180,7 @@ def auc_by_broker_tier(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("tier").isNull(), F.lit("unknown"))
         .otherwise(F.col("tier")),
     )
-    auc = exact_auc(tiered, [VERSION, "tier"], "m")
+    auc = exact_auc(tiered, [VERSION, "tier"], "p")
     return auc.select(VERSION, "tier", "n_rows", "positives",
                       (F.col("positives") / F.col("n_rows")).alias("good_rate"), "auc")
 
@@ -187,7 +189,7 @@ def champion_challenger_comparison(spark: SparkSession, data_dir: str) -> DataFr
     """Versions side by side on decisions since the challenger went live."""
     scored = scored_decisions(spark, data_dir, need_prediction=True, extra=("decided_at",))
     window = scored.where(F.col("decided_at") >= F.lit(CHALLENGER_START))
-    auc = exact_auc(window, [VERSION], "m").select(VERSION, "auc")
+    auc = exact_auc(window, [VERSION], "p").select(VERSION, "auc")
     m = classification_metrics(window, [VERSION]).select(VERSION, "n_rows", "accuracy",
                                                          "approval_rate")
     per_version = m.join(auc, VERSION, "left")
