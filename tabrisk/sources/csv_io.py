@@ -32,8 +32,14 @@ _WRITE = {
     "quoteAll": "false",
 }
 
+# On read, an unquoted empty field comes back as the parser's null marker and a
+# quoted empty field as the empty string.  The marker must differ from the
+# empty string, or both would read as NULL; a NUL character never occurs in text.
+READ_NULL_MARKER = "\u0000"
+
 _READ = {
     **_COMMON,
+    "nullValue": READ_NULL_MARKER,
     "emptyValue": "",
     "multiLine": "true",
     "mode": "FAILFAST",
