@@ -42,8 +42,9 @@ def ingest_upload_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined upload lines with their reason (after ``ingest_upload_csv``)."""
+    """Quarantined upload lines with their reason, as the ingestion writes them."""
     base = job_dir(spark, "uploads", data_dir)
+    ingest_upload_csv(spark, data_dir)
     return spark.read.parquet(f"{base}/quarantine").select("file_name", "line_no", "line", "reason")
 
 
