@@ -32,7 +32,7 @@ def param_grid(reg_params: Sequence[float] = REG_PARAMS,
 
 def cross_validate(spark: SparkSession, rows: DataFrame, spec: ModelSpec,
                    grid: Sequence[tuple[float, int]], fold_col: str = "fold",
-                   folds: int = 3, parallelism: int = 4) -> DataFrame:
+                   folds: int = 3, parallelism: int = 8) -> DataFrame:
     """One row per (param_index, fold): reg_param, max_iter, train_rows, eval_rows, auc.
 
     ``rows`` must already exclude rows the model would drop, so that the

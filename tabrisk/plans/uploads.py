@@ -14,38 +14,48 @@ from tabrisk.session import job_dir
 from tabrisk.sources.csv_io import csv_read, csv_write
 from tabrisk.sources.models import model_save
 from tabrisk.sources.tables import read_table
-from tabrisk.sources.uploads import parse_upload_lines
+from tabrisk.sources.uploads import judge_upload_lines
 
 UPLOAD_COLUMNS = ["file_name", "line_no", *[f.name for f in UPLOAD_RECORD_SCHEMA.fields]]
 
 
-def ingest_uploads(lines: DataFrame, valid_path: str, quarantine_path: str) -> None:
-    """Parse upload lines and write valid rows and quarantined lines, partitioned by file.
+def ingest_uploads(lines: DataFrame, path: str) -> None:
+    """Parse upload lines once and write every verdict, partitioned by status and file.
 
-    Dynamic partition overwrite replaces only the files present in
-    ``lines``, so re-ingesting a file (or rerunning after a stop) gives the
-    same table without touching other files' rows.
+    Valid rows and quarantined lines land in one table in a single pass
+    (``status=valid`` / ``status=quarantine``).  Dynamic partition
+    overwrite replaces only the files present in ``lines``, so
+    re-ingesting a file (or rerunning after a stop) gives the same table
+    without touching other files' rows.
     """
-    valid, quarantine = parse_upload_lines(lines)
-    for df, path in ((valid, valid_path), (quarantine, quarantine_path)):
-        (df.withColumn("source_file", F.col("file_name"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_file").parquet(path))
+    parallelism = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < parallelism:
+        # Too few input splits (e.g. one large row group): spread the parsing.
+        lines = lines.repartition(parallelism)
+    judged = judge_upload_lines(lines).where(F.col("status") != "header")
+    # Rebalance by file before the partitioned write: few files per upload,
+    # while adaptive execution splits an upload that holds a large share of lines.
+    (judged.withColumn("source_file", F.col("file_name"))
+     .hint("rebalance", "source_file")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("status", "source_file").parquet(path))
+
+
+def _ingested(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = job_dir(spark, "uploads", data_dir)
+    ingest_uploads(read_table(spark, data_dir, "upload_lines"), path)
+    return spark.read.parquet(path)
 
 
 def ingest_upload_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid applicant rows of every uploaded file, typed by the declared schema."""
-    base = job_dir(spark, "uploads", data_dir)
-    lines = read_table(spark, data_dir, "upload_lines")
-    ingest_uploads(lines, f"{base}/valid", f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/valid").select(*UPLOAD_COLUMNS)
+    return _ingested(spark, data_dir).where(F.col("status") == "valid").select(*UPLOAD_COLUMNS)
 
 
 def upload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined upload lines with their reason, as the ingestion writes them."""
-    base = job_dir(spark, "uploads", data_dir)
-    ingest_upload_csv(spark, data_dir)
-    return spark.read.parquet(f"{base}/quarantine").select("file_name", "line_no", "line", "reason")
+    return _ingested(spark, data_dir).where(F.col("status") == "quarantine").select(
+        "file_name", "line_no", "line", "reason")
 
 
 def train_on_uploaded_applicants(spark: SparkSession, data_dir: str) -> DataFrame:

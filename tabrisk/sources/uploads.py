@@ -66,18 +66,20 @@ def header_matches(line: Column, schema: T.StructType = UPLOAD_RECORD_SCHEMA) ->
     return F.lower(stripped) == F.lit(expected)
 
 
-def parse_upload_lines(lines: DataFrame, schema: T.StructType = UPLOAD_RECORD_SCHEMA,
+def judge_upload_lines(lines: DataFrame, schema: T.StructType = UPLOAD_RECORD_SCHEMA,
                        file_col: str = "file_name", line_no_col: str = "line_no",
-                       line_col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Split upload lines into (valid typed rows, quarantined lines).
+                       line_col: str = "line") -> DataFrame:
+    """Every non-empty line with its verdict, in one pass.
 
-    Valid rows: file_name, line_no and the schema's typed fields.  The
-    quarantine: file_name, line_no, line and reason ('header',
-    'field_count' or 'bad_value').  Line 1 of each file is its header.
+    Columns: file_name, line_no, line, status ('valid', 'quarantine' or
+    'header'), reason (NULL unless quarantined: 'header', 'field_count' or
+    'bad_value') and the schema's typed fields (NULL unless valid).  Line 1
+    of each file is its header.
     """
     n = len(schema.fields)
     fields = split_csv_fields(F.col(line_col))
-    staged = lines.select(file_col, line_no_col, line_col, fields.alias("_f"))
+    staged = lines.where(F.col(line_col) != "").select(file_col, line_no_col, line_col,
+                                                       fields.alias("_f"))
     checks = [_field_check(F.col("_f")[i], f.dataType) for i, f in enumerate(schema.fields)]
     values_ok = checks[0]
     for c in checks[1:]:
@@ -85,15 +87,28 @@ def parse_upload_lines(lines: DataFrame, schema: T.StructType = UPLOAD_RECORD_SC
     is_header = F.col(line_no_col) == 1
     reason = (
         F.when(is_header, F.when(~header_matches(F.col(line_col), schema), F.lit("header")))
-        .when(F.col(line_col) == "", F.lit(None).cast("string"))
         .when(F.size("_f") != n, F.lit("field_count"))
         .when(~values_ok, F.lit("bad_value"))
     )
-    judged = staged.withColumn("_reason", reason)
-    data = ~is_header & (F.col(line_col) != "")
-    valid = judged.where(data & F.col("_reason").isNull()).select(
-        file_col, line_no_col,
-        *[F.col("_f")[i].cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
-    quarantine = judged.where(F.col("_reason").isNotNull()).select(
-        file_col, line_no_col, line_col, F.col("_reason").alias("reason"))
+    status = (F.when(F.col("reason").isNotNull(), F.lit("quarantine"))
+              .when(is_header, F.lit("header")).otherwise(F.lit("valid")))
+    judged = staged.withColumn("reason", reason).withColumn("status", status)
+    typed = [F.when(F.col("status") == "valid", F.col("_f")[i].cast(f.dataType)).alias(f.name)
+             for i, f in enumerate(schema.fields)]
+    return judged.select(file_col, line_no_col, line_col, "status", "reason", *typed)
+
+
+def parse_upload_lines(lines: DataFrame, schema: T.StructType = UPLOAD_RECORD_SCHEMA,
+                       file_col: str = "file_name", line_no_col: str = "line_no",
+                       line_col: str = "line") -> tuple[DataFrame, DataFrame]:
+    """Split upload lines into (valid typed rows, quarantined lines).
+
+    Valid rows: file_name, line_no and the schema's typed fields.  The
+    quarantine: file_name, line_no, line and reason.
+    """
+    judged = judge_upload_lines(lines, schema, file_col, line_no_col, line_col)
+    valid = judged.where(F.col("status") == "valid").select(
+        file_col, line_no_col, *[f.name for f in schema.fields])
+    quarantine = judged.where(F.col("status") == "quarantine").select(
+        file_col, line_no_col, line_col, "reason")
     return valid, quarantine
