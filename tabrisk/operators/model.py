@@ -24,7 +24,7 @@ from tabrisk.columns import CATEGORICAL_FEATURES, CATEGORY_CODE_COLUMNS, NUMERIC
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """Inputs and hyperparameters of the credit model (defaults: the reference setup)."""
+    """Inputs and hyperparameters of the credit model (defaults: the standard scorecard setup)."""
 
     numeric: tuple[str, ...] = NUMERIC_FEATURES
     categorical: tuple[str, ...] = CATEGORICAL_FEATURES
