@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from tabrisk.plans import applicants, applicants_sql, decisions, decisions_sql
+from tabrisk.plans import applicants, applicants_sql, credit_model, decisions, decisions_sql
 from tests.conftest import assert_rows_close
 
 TABLES = ("applications", "decisions", "brokers", "score_requests")
@@ -30,6 +30,7 @@ CASES = {
                                   applicants_sql.MISSING_COUNTS_BY_CHANNEL),
     "label_rate_by_age_band": (applicants.label_rate_by_age_band, applicants_sql.LABEL_RATE_BY_AGE_BAND),
     "profile_applicants": (applicants.profile_applicants, applicants_sql.PROFILE_APPLICANTS),
+    "train_test_assignment": (credit_model.train_test_assignment, applicants_sql.TRAIN_TEST_ASSIGNMENT),
     "decision_auc": (decisions.decision_auc, decisions_sql.DECISION_AUC),
     "decision_auc_grade": (decisions.decision_auc_grade, decisions_sql.DECISION_AUC_GRADE),
     "monthly_auc_by_version": (decisions.monthly_auc_by_version, decisions_sql.MONTHLY_AUC_BY_VERSION),
@@ -82,3 +83,12 @@ def test_job_matches_reference_sql(spark, dataset, name):
     df = job(spark, data_dir)
     expected = con.execute(sql).fetchall()
     assert_rows_close([tuple(r) for r in df.collect()], expected)
+
+
+def test_binned_auc_close_to_exact(spark, dataset):
+    data_dir, _ = dataset
+    exact = {r.model_version: r.auc for r in decisions.decision_auc(spark, data_dir).collect()}
+    binned = decisions.decision_auc_binned(spark, data_dir).collect()
+    assert {r.model_version for r in binned} == set(exact)
+    for r in binned:
+        assert abs(r.auc - exact[r.model_version]) <= 1e-3
