@@ -45,10 +45,10 @@ class ModelSpec:
         return replace(self, **kw)
 
 
-def build_pipeline(spec: ModelSpec) -> Pipeline:
-    """Unfitted stages: codes (unseen and NULL get one extra code), assembly that
-    silently drops rows with a NULL or NaN input, scaling by the sample standard
-    deviation without centring, and L2-regularised logistic regression."""
+def feature_stages(spec: ModelSpec) -> list:
+    """Codes (unseen and NULL get one extra code), assembly that silently drops rows
+    with a NULL or NaN input, and scaling by the sample standard deviation without
+    centring."""
     indexer = StringIndexer(
         inputCols=list(spec.categorical), outputCols=list(spec.coded),
         handleInvalid="keep", stringOrderType="frequencyDesc")
@@ -56,11 +56,20 @@ def build_pipeline(spec: ModelSpec) -> Pipeline:
                                 handleInvalid="skip")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features",
                             withStd=True, withMean=False)
-    lr = LogisticRegression(featuresCol="features", labelCol=spec.label,
-                            maxIter=spec.max_iter, regParam=spec.reg_param,
-                            elasticNetParam=spec.elastic_net, threshold=spec.threshold,
-                            tol=spec.tol)
-    return Pipeline(stages=[indexer, assembler, scaler, lr])
+    return [indexer, assembler, scaler]
+
+
+def classifier(spec: ModelSpec) -> LogisticRegression:
+    """L2-regularised binary logistic regression on the scaled features."""
+    return LogisticRegression(featuresCol="features", labelCol=spec.label,
+                              maxIter=spec.max_iter, regParam=spec.reg_param,
+                              elasticNetParam=spec.elastic_net, threshold=spec.threshold,
+                              tol=spec.tol)
+
+
+def build_pipeline(spec: ModelSpec) -> Pipeline:
+    """Unfitted stages: the feature stages followed by the classifier."""
+    return Pipeline(stages=[*feature_stages(spec), classifier(spec)])
 
 
 def fit_pipeline(train: DataFrame, spec: ModelSpec) -> PipelineModel:

@@ -117,11 +117,17 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
 
 
 def class_counts(scored: DataFrame, group_cols: Sequence[str], score: Column | str,
-                 label_col: str = "label") -> DataFrame:
-    """Positives (label 1) and negatives (label 0) per group and distinct score."""
+                 label_col: str = "label", materialize: bool = True) -> DataFrame:
+    """Positives (label 1) and negatives (label 0) per group and distinct score.
+
+    The counts feed several consumers (bucket edges, bucket totals, running
+    totals), so by default they are checkpointed to the session's shared
+    checkpoint folder: the scored input is computed once and the lineage of
+    everything downstream starts from the stored counts.
+    """
     s = F.col(score) if isinstance(score, str) else score
     lbl = F.col(label_col)
-    return (
+    counts = (
         scored.select(*group_cols, s.cast("double").alias("score"), lbl.alias("_label"))
         .groupBy(*group_cols, "score")
         .agg(
@@ -129,3 +135,9 @@ def class_counts(scored: DataFrame, group_cols: Sequence[str], score: Column | s
             F.count_if(F.col("_label") == 0).cast("double").alias("neg"),
         )
     )
+    if materialize:
+        from tabrisk.session import shared_dir
+
+        shared_dir(counts.sparkSession)
+        counts = counts.checkpoint(eager=True)
+    return counts

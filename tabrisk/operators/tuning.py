@@ -1,10 +1,15 @@
 """Grid search with k-fold cross-validation of the whole pipeline.
 
-Every (setting, fold) fit is a distributed MLlib fit on the rows outside
-the fold; fits run concurrently from a small thread pool, as MLlib's
-``CrossValidator(parallelism=...)`` does.  The held-out scores of all
-fits are then unioned and ranked in a single job that yields the exact
-AUC per (setting, fold).
+For each fold the whole model is refitted on the rows outside it: codes
+and scaling first, then one classifier per grid setting.  Codes and
+scaling depend only on the fold's training rows, not on the setting, so
+they are fitted once per fold and the scaled training vectors are cached
+for that fold's classifier fits.  Fits run concurrently from a small
+thread pool, as MLlib's ``CrossValidator(parallelism=...)`` does (each
+fit is a chain of small solver jobs, so overlapping fits hides their
+latency), and the
+held-out scores of all fits are ranked in a single job that yields the
+exact AUC per (setting, fold).
 """
 
 from __future__ import annotations
@@ -13,11 +18,14 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import StorageLevel
+from pyspark.ml import Pipeline
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.operators.curves import exact_auc
-from tabrisk.operators.model import ModelSpec, fit_pipeline, score
+from tabrisk.operators.model import ModelSpec, classifier, feature_stages
 
 # Regularisation strengths and iteration caps searched; max_iter varies fastest.
 REG_PARAMS = (0.001, 0.01, 0.1)
@@ -32,24 +40,37 @@ def param_grid(reg_params: Sequence[float] = REG_PARAMS,
 
 def cross_validate(spark: SparkSession, rows: DataFrame, spec: ModelSpec,
                    grid: Sequence[tuple[float, int]], fold_col: str = "fold",
-                   folds: int = 3, parallelism: int = 8) -> DataFrame:
+                   folds: int = 3, parallelism: int = 6) -> DataFrame:
     """One row per (param_index, fold): reg_param, max_iter, train_rows, eval_rows, auc.
 
     ``rows`` must already exclude rows the model would drop, so that the
     counts are the rows each fit and evaluation really used.
     """
-    tasks = [(i, reg, it, f) for i, (reg, it) in enumerate(grid) for f in range(folds)]
-
-    def run(task):
-        i, reg, it, f = task
-        model = fit_pipeline(rows.where(F.col(fold_col) != f),
-                             spec.with_params(reg_param=reg, max_iter=it))
-        held_out = rows.where(F.col(fold_col) == f)
-        return score(model, held_out, keep=(spec.label,)).select(
-            F.lit(i).alias("param_index"), F.lit(f).alias("fold"), spec.label, "prob_good")
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        scored = list(pool.map(run, tasks))
+    def prepare(f: int):
+        train = rows.where(F.col(fold_col) != f)
+        prep = Pipeline(stages=feature_stages(spec)).fit(train)
+        vectors = prep.transform(train).select("features", spec.label).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        held = prep.transform(rows.where(F.col(fold_col) == f)).select("features", spec.label)
+        return vectors, held
+
+    def fit(task):
+        i, f = task
+        reg, it = grid[i]
+        vectors, held = prepared[f]
+        lr = classifier(spec.with_params(reg_param=reg, max_iter=it)).fit(vectors)
+        return lr.transform(held).select(
+            F.lit(i).alias("param_index"), F.lit(f).alias("fold"), spec.label,
+            vector_to_array("probability").getItem(1).alias("prob_good"))
+
+    workers = max(1, parallelism)
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        prepared = list(pool.map(prepare, range(folds)))
+        try:
+            scored = list(pool.map(fit, [(i, f) for i in range(len(grid)) for f in range(folds)]))
+        finally:
+            for vectors, _ in prepared:
+                vectors.unpersist()
     auc = exact_auc(reduce(DataFrame.unionByName, scored), ["param_index", "fold"],
                     "prob_good", spec.label)
     sizes = rows.groupBy(F.col(fold_col).alias("_fold")).agg(F.count(F.lit(1)).alias("eval_rows"))
