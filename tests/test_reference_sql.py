@@ -3,7 +3,14 @@
 import duckdb
 import pytest
 
-from tabrisk.plans import applicants, applicants_sql, credit_model, decisions, decisions_sql
+from tabrisk.plans import (
+    applicants,
+    applicants_sql,
+    credit_model,
+    credit_model_sql,
+    decisions,
+    decisions_sql,
+)
 from tests.conftest import assert_rows_close
 
 TABLES = ("applications", "decisions", "brokers", "score_requests")
@@ -31,6 +38,14 @@ CASES = {
     "label_rate_by_age_band": (applicants.label_rate_by_age_band, applicants_sql.LABEL_RATE_BY_AGE_BAND),
     "profile_applicants": (applicants.profile_applicants, applicants_sql.PROFILE_APPLICANTS),
     "train_test_assignment": (credit_model.train_test_assignment, applicants_sql.TRAIN_TEST_ASSIGNMENT),
+    "category_index_codes": (credit_model.category_index_codes, credit_model_sql.CATEGORY_INDEX_CODES),
+    "request_category_codes": (credit_model.request_category_codes,
+                               credit_model_sql.REQUEST_CATEGORY_CODES),
+    "feature_vector_assembly": (credit_model.feature_vector_assembly,
+                                credit_model_sql.FEATURE_VECTOR_ASSEMBLY),
+    "feature_scale_factors": (credit_model.feature_scale_factors, credit_model_sql.FEATURE_SCALE_FACTORS),
+    "scaled_features": (credit_model.scaled_features, credit_model_sql.SCALED_FEATURES),
+    "unscorable_requests": (credit_model.unscorable_requests, credit_model_sql.UNSCORABLE_REQUESTS),
     "decision_auc": (decisions.decision_auc, decisions_sql.DECISION_AUC),
     "decision_auc_grade": (decisions.decision_auc_grade, decisions_sql.DECISION_AUC_GRADE),
     "monthly_auc_by_version": (decisions.monthly_auc_by_version, decisions_sql.MONTHLY_AUC_BY_VERSION),
