@@ -209,3 +209,64 @@ def decision_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (rows.withColumn("day", utc_day("decided_at"))
             .groupBy(VERSION, "day", "label", "prediction")
             .agg(F.count(F.lit(1)).alias("count")))
+
+
+# --- model monitoring ------------------------------------------------------
+
+PROBABILITY_BANDS = 10
+STABILITY_FLOOR = 1e-4
+
+
+def probability_band(p: str = "p", bands: int = PROBABILITY_BANDS):
+    """Equal-width band 0 .. bands-1 of a probability; 1.0 falls in the last band."""
+    return F.least(F.floor(F.col(p) * F.lit(float(bands))).cast("int"), F.lit(bands - 1))
+
+
+def decision_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version and probability band: rows, mean predicted P(good), observed good
+    rate and their gap -- how well the logged probabilities match outcomes."""
+    scored = scored_decisions(spark, data_dir).withColumn("band", probability_band())
+    out = scored.groupBy(VERSION, "band").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg("p").alias("mean_prob_good"),
+        F.avg(F.col("label").cast("double")).alias("good_rate"),
+    )
+    width = 1.0 / PROBABILITY_BANDS
+    return out.select(
+        VERSION, "band",
+        (F.col("band") * F.lit(width)).alias("band_lower"),
+        ((F.col("band") + 1) * F.lit(width)).alias("band_upper"),
+        "n_rows", "mean_prob_good", "good_rate",
+        (F.col("good_rate") - F.col("mean_prob_good")).alias("gap"),
+    )
+
+
+def score_stability_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability index of P(good) per model version and month.
+
+    Each month's share of decisions per probability band is compared with
+    the version's first month: ``sum((s - s0) * ln(s / s0))``, shares floored
+    at 1e-4 so empty bands stay finite.  Every logged decision with a
+    probability counts once, known outcome or not.
+    """
+    log = decision_log(spark, data_dir)
+    rows = (log.where(F.col("probability").isNotNull())
+            .select("decision_id", VERSION, "decided_at",
+                    positive_probability("probability").alias("p"))
+            .distinct()
+            .select(VERSION, utc_month("decided_at").alias("month"), probability_band().alias("band")))
+    counts = rows.groupBy(VERSION, "month", "band").agg(F.count(F.lit(1)).alias("n"))
+    months = counts.groupBy(VERSION, "month").agg(F.sum("n").alias("n_rows"))
+    grid = months.select(VERSION, "month", "n_rows",
+                         F.explode(F.sequence(F.lit(0), F.lit(PROBABILITY_BANDS - 1))).alias("band"))
+    shares = (grid.join(counts, [VERSION, "month", "band"], "left")
+              .select(VERSION, "month", "band", "n_rows",
+                      F.greatest(F.coalesce(F.col("n"), F.lit(0)) / F.col("n_rows"),
+                                 F.lit(STABILITY_FLOOR)).alias("share")))
+    first = months.groupBy(VERSION).agg(F.min("month").alias("month"))
+    base = shares.join(first, [VERSION, "month"]).select(
+        VERSION, "band", F.col("share").alias("base_share"))
+    psi_terms = shares.join(base, [VERSION, "band"]).withColumn(
+        "term", (F.col("share") - F.col("base_share")) * F.log(F.col("share") / F.col("base_share")))
+    return psi_terms.groupBy(VERSION, "month", "n_rows").agg(F.sum("term").alias("psi")).select(
+        VERSION, "month", F.col("n_rows").cast("bigint").alias("n_rows"), "psi")

@@ -277,3 +277,38 @@ SELECT day, channel, count(*)::BIGINT AS versions,
        count(*) FILTER (WHERE received_at > applied_at + INTERVAL 24 HOUR)::BIGINT AS late_versions
 FROM a GROUP BY day, channel
 """
+
+DECISION_CALIBRATION = _SCORED + """
+SELECT model_version, band, band * 0.1e0 AS band_lower, (band + 1) * 0.1e0 AS band_upper,
+       count(*)::BIGINT AS n_rows, avg(p) AS mean_prob_good, avg(label::DOUBLE) AS good_rate,
+       avg(label::DOUBLE) - avg(p) AS gap
+FROM (SELECT *, least(CAST(floor(p * 10) AS INTEGER), 9) AS band FROM s)
+GROUP BY model_version, band
+"""
+
+SCORE_STABILITY_BY_MONTH = """
+WITH d AS (
+  SELECT DISTINCT decision_id, model_version, decided_at, probability[2] AS p
+  FROM decisions WHERE probability IS NOT NULL
+),
+b AS (
+  SELECT model_version, date_trunc('month', CAST(decided_at AT TIME ZONE 'UTC' AS DATE))::DATE AS month,
+         least(CAST(floor(p * 10) AS INTEGER), 9) AS band
+  FROM d
+),
+months AS (SELECT model_version, month, count(*) AS n_rows FROM b GROUP BY ALL),
+shares AS (
+  SELECT m.model_version, m.month, m.n_rows, g.band,
+         greatest(coalesce((SELECT count(*) FROM b WHERE b.model_version = m.model_version
+                             AND b.month = m.month AND b.band = g.band), 0) / m.n_rows, 1e-4) AS share
+  FROM months m, (SELECT range AS band FROM range(10)) g
+),
+base AS (
+  SELECT s.model_version, s.band, s.share AS base_share FROM shares s
+  WHERE s.month = (SELECT min(month) FROM months m WHERE m.model_version = s.model_version)
+)
+SELECT s.model_version, s.month, s.n_rows::BIGINT AS n_rows,
+       sum((s.share - base.base_share) * ln(s.share / base.base_share)) AS psi
+FROM shares s JOIN base USING (model_version, band)
+GROUP BY s.model_version, s.month, s.n_rows
+"""

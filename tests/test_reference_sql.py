@@ -74,6 +74,9 @@ CASES = {
     "champion_challenger_comparison": (decisions.champion_challenger_comparison,
                                        decisions_sql.CHAMPION_CHALLENGER_COMPARISON),
     "decision_day_counts": (decisions.decision_day_counts, decisions_sql.DECISION_DAY_COUNTS),
+    "decision_calibration": (decisions.decision_calibration, decisions_sql.DECISION_CALIBRATION),
+    "score_stability_by_month": (decisions.score_stability_by_month,
+                                 decisions_sql.SCORE_STABILITY_BY_MONTH),
 }
 
 
