@@ -10,6 +10,7 @@ from tabrisk.plans import (
     credit_model_sql,
     decisions,
     decisions_sql,
+    streams,
 )
 from tests.conftest import assert_rows_close
 
@@ -75,6 +76,8 @@ CASES = {
                                        decisions_sql.CHAMPION_CHALLENGER_COMPARISON),
     "decision_day_counts": (decisions.decision_day_counts, decisions_sql.DECISION_DAY_COUNTS),
     "decision_calibration": (decisions.decision_calibration, decisions_sql.DECISION_CALIBRATION),
+    "streaming_decision_monitor": (streams.streaming_decision_monitor, decisions_sql.DECISION_DAY_COUNTS),
+    "streaming_intake_counts": (streams.streaming_intake_counts, decisions_sql.INTAKE_COUNTS),
     "score_stability_by_month": (decisions.score_stability_by_month,
                                  decisions_sql.SCORE_STABILITY_BY_MONTH),
 }
@@ -110,3 +113,11 @@ def test_binned_auc_close_to_exact(spark, dataset):
     assert {r.model_version for r in binned} == set(exact)
     for r in binned:
         assert abs(r.auc - exact[r.model_version]) <= 1e-3
+
+
+def test_streamed_scores_equal_batch_scores(spark, dataset):
+    data_dir, _ = dataset
+    streamed = streams.stream_score_requests(spark, data_dir).collect()
+    batch = credit_model.score_new_applicants(spark, data_dir).collect()
+    assert len({r.request_id for r in streamed}) == len(streamed)
+    assert_rows_close([tuple(r) for r in streamed], [tuple(r) for r in batch])
