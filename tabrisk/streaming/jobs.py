@@ -112,20 +112,26 @@ def intake_counts_stream(spark: SparkSession, source: str, schema: T.StructType,
 def request_scoring_stream(spark: SparkSession, source: str, schema: T.StructType,
                            model: PipelineModel, output: str, checkpoint: str,
                            once: bool = True, files_per_trigger: int | None = None,
-                           duplicate_window: str = "1 hour",
+                           duplicate_window: str | None = None,
                            file_glob: str = "*.parquet") -> StreamingQuery:
     """Score each request once with a model loaded once per run; append to ``output``.
 
-    The feed arrives in ``arrived_at`` order and a duplicate delivery is an
-    identical row, so de-duplication keyed by (request_id, arrived_at) needs
-    state only within ``duplicate_window`` of the newest arrival.  Requests
-    late relative to ``requested_at`` are scored like any other.  The file
-    sink's commit log makes the output exactly-once across restarts.
+    A duplicate delivery is an identical row, so de-duplication is keyed by
+    request_id.  By default every seen id stays in state, so no request is
+    ever dropped, however late its file arrives.  A feed known to arrive in
+    ``arrived_at`` order may pass ``duplicate_window`` (e.g. "1 hour") to
+    keep state only within that window of the newest arrival; rows older
+    than the window would then be dropped as late.  Requests late relative
+    to ``requested_at`` are scored like any other.  The file sink's commit
+    log makes the output exactly-once across restarts.
     """
     _state_store(spark)
     feed = read_stream(spark, source, schema, files_per_trigger, file_glob)
-    unique = (feed.withWatermark("arrived_at", duplicate_window)
-              .dropDuplicates(["request_id", "arrived_at"]))
+    if duplicate_window:
+        unique = (feed.withWatermark("arrived_at", duplicate_window)
+                  .dropDuplicates(["request_id", "arrived_at"]))
+    else:
+        unique = feed.dropDuplicates(["request_id"])
     scored = score(model, unique, keep=("request_id", "requested_at"))
     return _start(scored, "append", checkpoint, once, path=output)
 
