@@ -19,14 +19,15 @@ from tabrisk.sources.uploads import judge_upload_lines
 UPLOAD_COLUMNS = ["file_name", "line_no", *[f.name for f in UPLOAD_RECORD_SCHEMA.fields]]
 
 
-def ingest_uploads(lines: DataFrame, path: str) -> None:
+def ingest_uploads(lines: DataFrame, path: str, replace_files: bool = False) -> None:
     """Parse upload lines once and write every verdict, partitioned by status and file.
 
     Valid rows and quarantined lines land in one table in a single pass
-    (``status=valid`` / ``status=quarantine``).  Dynamic partition
-    overwrite replaces only the files present in ``lines``, so
-    re-ingesting a file (or rerunning after a stop) gives the same table
-    without touching other files' rows.
+    (``status=valid`` / ``status=quarantine``).  With ``replace_files``
+    (for a table the caller's job owns), dynamic partition overwrite
+    replaces only the files present in ``lines``, so re-ingesting a file
+    (or rerunning after a stop) gives the same table without touching
+    other files' rows; otherwise an existing table is an error.
     """
     parallelism = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < parallelism:
@@ -35,15 +36,18 @@ def ingest_uploads(lines: DataFrame, path: str) -> None:
     judged = judge_upload_lines(lines).where(F.col("status") != "header")
     # Rebalance by file before the partitioned write: few files per upload,
     # while adaptive execution splits an upload that holds a large share of lines.
-    (judged.withColumn("source_file", F.col("file_name"))
-     .hint("rebalance", "source_file")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("status", "source_file").parquet(path))
+    writer = (judged.withColumn("source_file", F.col("file_name"))
+              .hint("rebalance", "source_file").write.partitionBy("status", "source_file"))
+    if replace_files:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("errorifexists")
+    writer.parquet(path)
 
 
 def _ingested(spark: SparkSession, data_dir: str) -> DataFrame:
     path = job_dir(spark, "uploads", data_dir)
-    ingest_uploads(read_table(spark, data_dir, "upload_lines"), path)
+    ingest_uploads(read_table(spark, data_dir, "upload_lines"), path, replace_files=True)
     return spark.read.parquet(path)
 
 
@@ -72,5 +76,5 @@ def train_on_uploaded_applicants(spark: SparkSession, data_dir: str) -> DataFram
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export current applications as a CSV folder and read it back with the declared schema."""
     path = job_dir(spark, "csv_export", data_dir)
-    csv_write(current_rows(spark, data_dir), path)
+    csv_write(current_rows(spark, data_dir), path, replace=True)
     return csv_read(spark, path, APPLICATION_SCHEMA)

@@ -30,6 +30,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """A folder for one job over one input folder, inside the shared folder."""
+    """A folder for one job over one input folder, inside the shared folder.
+
+    Spark places each application's checkpoints in a fresh subfolder of the
+    configured one, so these folders belong to the current run: jobs may
+    replace what they wrote there without touching anyone else's files.
+    """
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark).rstrip('/')}/tabrisk/{job}/{digest}"

@@ -48,9 +48,13 @@ _READ = {
 }
 
 
-def csv_write(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV folder with a header, replacing earlier output."""
-    df.write.mode("overwrite").options(**_WRITE).csv(path)
+def csv_write(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write ``df`` as a CSV folder with a header.
+
+    An existing folder is an error unless ``replace`` is set, in which case
+    it is replaced; set it only for a folder the caller's own job owns.
+    """
+    df.write.mode("overwrite" if replace else "errorifexists").options(**_WRITE).csv(path)
 
 
 def csv_read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 
 
-def model_save(model: PipelineModel, path: str, overwrite: bool = True) -> str:
-    """Persist every fitted stage under ``path``, replacing an earlier model if asked."""
+def model_save(model: PipelineModel, path: str, overwrite: bool = False) -> str:
+    """Persist every fitted stage under ``path``.
+
+    An existing model there is an error unless ``overwrite`` is set, which
+    replaces it; set it only for a folder the caller's own job owns.
+    """
     writer = model.write()
     if overwrite:
         writer = writer.overwrite()

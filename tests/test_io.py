@@ -66,6 +66,7 @@ def test_csv_round_trip_keeps_every_value(spark, scratch):
     df = spark.createDataFrame(rows, schema)
     path = f"{scratch}/csv"
     csv_write(df, path)
+    csv_write(df, path, replace=True)
     back = {r.id: r for r in csv_read(spark, path, schema).collect()}
     assert len(back) == len(rows)
     for r in rows:

@@ -53,7 +53,9 @@ def test_scores_save_load_and_rank(spark, small, scratch):
         assert r.prediction == (1.0 if r.prob_good > 0.5 else 0.0)
     path = f"{scratch}/model"
     model_save(model, path)
-    model_save(model, path)  # replacing an earlier model
+    with pytest.raises(Exception):
+        model_save(model, path)  # an existing model is kept unless replacing is asked for
+    model_save(model, path, overwrite=True)
     again = score(model_load(path), small, keep=("label",)).collect()
     assert [(r.prob_good, r.prediction) for r in again] == [(r.prob_good, r.prediction) for r in rows]
     coefs = coefficient_table(spark, model, SPEC)
