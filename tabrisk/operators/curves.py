@@ -17,7 +17,7 @@ from tabrisk.operators.prefix import DEFAULT_BUCKETS, _join_on, class_counts, ru
 
 
 def _auc_from_counts(counts: DataFrame, group_cols: Sequence[str],
-                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                     buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Exact AUC per group from (group, score, pos, neg); ties count one half.
 
     A negative at score s beats nothing, ties with the positives at s and
@@ -40,7 +40,7 @@ def _auc_from_counts(counts: DataFrame, group_cols: Sequence[str],
 
 
 def exact_auc(scored: DataFrame, group_cols: Sequence[str], score: Column | str,
-              label_col: str = "label", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              label_col: str = "label", buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Per group: n_rows, positives, and the exact area under the ROC curve.
 
     AUC is the share of (positive, negative) pairs where the positive scores
@@ -52,7 +52,7 @@ def exact_auc(scored: DataFrame, group_cols: Sequence[str], score: Column | str,
 
 def binned_auc(scored: DataFrame, group_cols: Sequence[str], score: Column | str,
                label_col: str = "label", num_bins: int = 1000,
-               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+               buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """AUC from a ROC curve with at most ``num_bins`` thresholds per group.
 
     Distinct scores, in descending order, are grouped into runs of
@@ -79,7 +79,7 @@ def binned_auc(scored: DataFrame, group_cols: Sequence[str], score: Column | str
 
 def roc_curve(scored: DataFrame, group_cols: Sequence[str], score: Column | str,
               label_col: str = "label", drop_intermediate: bool = True,
-              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """ROC points per group: point_index, threshold, fpr, tpr.
 
     One candidate per distinct score in descending order (a row is positive

@@ -14,7 +14,10 @@ group into range buckets first:
 4. A window over (group, bucket) adds the running total inside the
    bucket to that offset.
 
-Bucket edges only change how work is balanced, never the result.  The
+The bucket count follows the data: about a million distinct values per
+bucket in the largest group, so a small group is a single bucket and
+needs no quantiles.  Bucket edges only change how work is balanced,
+never the result.  The
 small per-bucket tables are joined back with an ordinary join, so
 adaptive execution broadcasts them only when their measured size allows.
 """
@@ -26,7 +29,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 512
+DEFAULT_BUCKETS = None
+MAX_BUCKETS = 4096
+ROWS_PER_BUCKET = 1_000_000
 DEFAULT_ACCURACY = 20_000
 
 
@@ -47,11 +52,28 @@ def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
 
 
+def bucket_count(df: DataFrame, group_cols: Sequence[str],
+                 rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> int:
+    """Buckets needed so the largest group's bucket holds about ``rows_per_bucket`` rows."""
+    groups = list(group_cols)
+    sizes = df.groupBy(*groups).count() if groups else df.agg(F.count(F.lit(1)).alias("count"))
+    largest = sizes.agg(F.max("count")).first()[0] or 0
+    return int(max(1, min(max_buckets, -(-largest // rows_per_bucket))))
+
+
 def with_range_bucket(df: DataFrame, group_cols: Sequence[str], order_col: str,
-                      buckets: int = DEFAULT_BUCKETS, accuracy: int = DEFAULT_ACCURACY,
+                      buckets: int | None = DEFAULT_BUCKETS, accuracy: int = DEFAULT_ACCURACY,
                       bucket_col: str = "_bucket") -> DataFrame:
-    """Add ``bucket_col``: 0 .. buckets-1, ascending with ``order_col`` inside each group."""
+    """Add ``bucket_col``: 0 .. buckets-1, ascending with ``order_col`` inside each group.
+
+    With ``buckets`` None the count is sized from the data; one bucket needs
+    no quantiles at all.
+    """
     groups = list(group_cols)
+    if buckets is None:
+        buckets = bucket_count(df, groups)
+    if buckets <= 1:
+        return df.withColumn(bucket_col, F.lit(0))
     fractions = [i / buckets for i in range(1, buckets)]
     value = F.col(order_col).cast("double")
     edges = df.groupBy(*groups).agg(
@@ -64,7 +86,7 @@ def with_range_bucket(df: DataFrame, group_cols: Sequence[str], order_col: str,
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
                    value_cols: Sequence[str], descending: bool = True,
-                   with_next: bool = False, buckets: int = DEFAULT_BUCKETS,
+                   with_next: bool = False, buckets: int | None = DEFAULT_BUCKETS,
                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over this row and all rows ahead of it.
 
