@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,9 +113,8 @@ def coefficient_table(spark: SparkSession, model: PipelineModel, spec: ModelSpec
 
 def feature_importance(coefficients: DataFrame) -> DataFrame:
     """Rank features by absolute coefficient, descending; ties keep feature order."""
-    from pyspark.sql import Window
-
     feats = coefficients.where(F.col("feature") != "intercept")
+    # One row per model input: a handful of rows, so one ordered window is fine.
     order = Window.orderBy(F.abs("coefficient").desc(), F.col("position").asc())
     return feats.select(
         F.row_number().over(order).cast("int").alias("rank"),

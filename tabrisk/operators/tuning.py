@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabrisk.operators.curves import exact_auc
@@ -94,10 +94,9 @@ def cross_validate(spark: SparkSession, rows: DataFrame, spec: ModelSpec,
 
 def summarise_grid(fold_auc: DataFrame) -> DataFrame:
     """Mean AUC per setting and the best one (highest mean, lowest index on ties)."""
-    from pyspark.sql import Window
-
     means = fold_auc.groupBy("param_index", "reg_param", "max_iter").agg(
         F.avg("auc").alias("mean_auc"))
+    # One row per grid setting: a handful of rows, so one ordered window is fine.
     best = Window.orderBy(F.col("mean_auc").desc_nulls_last(), F.col("param_index").asc())
     return means.select(
         "param_index", "reg_param", "max_iter", "mean_auc",

@@ -21,7 +21,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabrisk.columns import MODEL_FEATURES, NUMERIC_FEATURES
+from tabrisk.columns import NUMERIC_FEATURES
 from tabrisk.functions.derive import auc_grade, is_missing
 from tabrisk.functions.hashing import fold_of, in_training_split
 from tabrisk.operators.classification import (
