@@ -166,3 +166,31 @@ def label_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     banded = cur.where(F.col("label").isNotNull()).withColumn("age_band", age_band("age"))
     return outcome_rates(banded, ["age_band"], with_bad=False).select(
         "age_band", "applications", "good", "good_rate")
+
+
+CORRECTED_FIELDS = ("income", "loan_amount", "repayment_history", "label")
+
+
+def application_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: applications, those with more than one version, and how many had
+    income, loan amount, repayment history or label changed between their first and
+    latest version (NULL to a value counts as a change).
+
+    One aggregation keyed by application_id takes the earliest and latest
+    version with ``min_by``/``max_by`` (combined map-side), then a second,
+    small aggregation counts per channel.
+    """
+    feed = application_feed(spark, data_dir).select(
+        KEY, VERSION, "channel", *CORRECTED_FIELDS).distinct()
+    packed = F.struct(*[F.col(c) for c in ("channel", *CORRECTED_FIELDS)])
+    per_app = feed.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min_by(packed, F.col(VERSION)).alias("first"),
+        F.max_by(packed, F.col(VERSION)).alias("last"),
+    )
+    changed = {c: ~F.col(f"first.{c}").eqNullSafe(F.col(f"last.{c}")) for c in CORRECTED_FIELDS}
+    return per_app.groupBy(F.col("last.channel").alias("channel")).agg(
+        F.count(F.lit(1)).alias("applications"),
+        F.count_if(F.col("versions") > 1).alias("revised"),
+        *[F.count_if(cond).alias(f"{c}_changed") for c, cond in changed.items()],
+    )

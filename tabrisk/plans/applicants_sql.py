@@ -145,3 +145,25 @@ SELECT application_id,
          AS INTEGER) AS fold
 FROM cur
 """
+
+APPLICATION_CORRECTIONS = """
+WITH v AS (SELECT DISTINCT application_id, received_at, channel, income, loan_amount,
+                  repayment_history, label FROM applications),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY application_id ORDER BY received_at) AS first_rank,
+         row_number() OVER (PARTITION BY application_id ORDER BY received_at DESC) AS last_rank,
+         count(*) OVER (PARTITION BY application_id) AS versions
+  FROM v
+),
+f AS (SELECT * FROM r WHERE first_rank = 1),
+l AS (SELECT * FROM r WHERE last_rank = 1)
+SELECT l.channel, count(*)::BIGINT AS applications,
+       count(*) FILTER (WHERE l.versions > 1)::BIGINT AS revised,
+       count(*) FILTER (WHERE f.income IS DISTINCT FROM l.income)::BIGINT AS income_changed,
+       count(*) FILTER (WHERE f.loan_amount IS DISTINCT FROM l.loan_amount)::BIGINT AS loan_amount_changed,
+       count(*) FILTER (WHERE f.repayment_history IS DISTINCT FROM l.repayment_history)::BIGINT
+         AS repayment_history_changed,
+       count(*) FILTER (WHERE f.label IS DISTINCT FROM l.label)::BIGINT AS label_changed
+FROM f JOIN l USING (application_id)
+GROUP BY l.channel
+"""

@@ -322,3 +322,39 @@ def model_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         written.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), F.lit(path).alias("path"), "rows"))
     return reduce(DataFrame.unionByName, written)
+
+
+def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per numeric input: mean and sample deviation over the training rows and over the
+    distinct new requests, and the standardised mean difference
+    ``(mean_requests - mean_training) / std_training`` -- a quick check that new
+    applicants resemble the rows the model learned from.  NULL and NaN values are left out.
+    """
+    train = training_rows(spark, data_dir).select(*NUMERIC_FEATURES).withColumn("source", F.lit("training"))
+    req = score_requests_table(spark, data_dir).select(*NUMERIC_FEATURES).withColumn(
+        "source", F.lit("requests"))
+    both = train.unionByName(req)
+
+    def valid(c: str):
+        v = F.col(c).cast("double")
+        return F.when(v.isNotNull() & ~F.isnan(v), v)
+
+    aggs = []
+    for c in NUMERIC_FEATURES:
+        for src in ("training", "requests"):
+            x = F.when(F.col("source") == src, valid(c))
+            aggs += [F.avg(x).alias(f"{c}__{src}__mean"), F.stddev_samp(x).alias(f"{c}__{src}__std")]
+    wide = both.agg(*aggs)
+    rows = F.array(*[
+        F.struct(
+            F.lit(c).alias("feature"),
+            F.col(f"{c}__training__mean").alias("training_mean"),
+            F.col(f"{c}__training__std").alias("training_std"),
+            F.col(f"{c}__requests__mean").alias("requests_mean"),
+            F.col(f"{c}__requests__std").alias("requests_std"),
+            ((F.col(f"{c}__requests__mean") - F.col(f"{c}__training__mean"))
+             / F.col(f"{c}__training__std")).alias("mean_shift"),
+        )
+        for c in NUMERIC_FEATURES
+    ])
+    return wide.select(F.inline(rows))

@@ -128,3 +128,33 @@ SELECT request_id, requested_at,
                    lambda x: x IS NOT NULL) AS missing_columns
 FROM req
 WHERE NOT (""" + _NUMERIC_PRESENT + ")"
+
+REQUEST_FEATURE_DRIFT = _TRAINING + "," + _REQUESTS + """,
+vals AS (
+  SELECT 'training' AS source, age::DOUBLE AS age, income::DOUBLE AS income,
+         loan_amount::DOUBLE AS loan_amount,
+         CASE WHEN isnan(credit_utilization) THEN NULL ELSE credit_utilization END AS credit_utilization,
+         repayment_history::DOUBLE AS repayment_history, num_existing_loans::DOUBLE AS num_existing_loans
+  FROM train
+  UNION ALL
+  SELECT 'requests', age, income, loan_amount,
+         CASE WHEN isnan(credit_utilization) THEN NULL ELSE credit_utilization END,
+         repayment_history, num_existing_loans
+  FROM req
+),
+long AS (
+  UNPIVOT vals ON age, income, loan_amount, credit_utilization, repayment_history, num_existing_loans
+  INTO NAME feature VALUE v
+),
+stats AS (
+  SELECT feature,
+         avg(v) FILTER (WHERE source = 'training') AS training_mean,
+         stddev_samp(v) FILTER (WHERE source = 'training') AS training_std,
+         avg(v) FILTER (WHERE source = 'requests') AS requests_mean,
+         stddev_samp(v) FILTER (WHERE source = 'requests') AS requests_std
+  FROM long GROUP BY feature
+)
+SELECT feature, training_mean, training_std, requests_mean, requests_std,
+       (requests_mean - training_mean) / training_std AS mean_shift
+FROM stats
+"""

@@ -76,6 +76,9 @@ CASES = {
                                        decisions_sql.CHAMPION_CHALLENGER_COMPARISON),
     "decision_day_counts": (decisions.decision_day_counts, decisions_sql.DECISION_DAY_COUNTS),
     "decision_calibration": (decisions.decision_calibration, decisions_sql.DECISION_CALIBRATION),
+    "application_corrections": (applicants.application_corrections,
+                                applicants_sql.APPLICATION_CORRECTIONS),
+    "request_feature_drift": (credit_model.request_feature_drift, credit_model_sql.REQUEST_FEATURE_DRIFT),
     "streaming_decision_monitor": (streams.streaming_decision_monitor, decisions_sql.DECISION_DAY_COUNTS),
     "streaming_intake_counts": (streams.streaming_intake_counts, decisions_sql.INTAKE_COUNTS),
     "score_stability_by_month": (decisions.score_stability_by_month,
