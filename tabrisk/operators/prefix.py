@@ -53,8 +53,10 @@ def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
 
 
 def bucket_count(df: DataFrame, group_cols: Sequence[str],
-                 rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> int:
-    """Buckets needed so the largest group's bucket holds about ``rows_per_bucket`` rows."""
+                 rows_per_bucket: int | None = None, max_buckets: int = MAX_BUCKETS) -> int:
+    """Buckets needed so the largest group's bucket holds about ``rows_per_bucket``
+    rows (default ``ROWS_PER_BUCKET``): a bucket is sorted within one task."""
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     groups = list(group_cols)
     sizes = df.groupBy(*groups).count() if groups else df.agg(F.count(F.lit(1)).alias("count"))
     largest = sizes.agg(F.max("count")).first()[0] or 0

@@ -57,13 +57,18 @@ def normalize_rows(rows):
     return sorted(out, key=lambda r: tuple((x is None, repr(x)) for x in r))
 
 
+def _close(x, y, rel, abs_tol) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y):
+        return all(_close(a, b, rel, abs_tol) for a, b in zip(x, y))
+    return x == y
+
+
 def assert_rows_close(actual, expected, rel=1e-9, abs_tol=1e-9):
     a, e = normalize_rows(actual), normalize_rows(expected)
     assert len(a) == len(e), f"{len(a)} rows != {len(e)} rows"
     for ra, re_ in zip(a, e):
         assert len(ra) == len(re_)
         for x, y in zip(ra, re_):
-            if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol), (ra, re_)
-            else:
-                assert x == y, (ra, re_)
+            assert _close(x, y, rel, abs_tol), (ra, re_)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tabrisk.operators import prefix
 from tabrisk.plans import applicants, credit_model, decisions
 
 LAZY_JOBS = [
@@ -66,7 +67,11 @@ def test_detector_sees_a_global_window(spark):
 
 
 @pytest.mark.parametrize("job", LAZY_JOBS, ids=lambda f: f.__name__)
-def test_plan_has_no_python_and_no_global_window(spark, data_root, job):
+def test_plan_has_no_python_and_no_global_window(spark, data_root, job, monkeypatch):
+    # Tiny buckets, so the plans take the path that large groups take: a
+    # group within one bucket is sorted in one task by design, which is only
+    # right while the bucket is small.
+    monkeypatch.setattr(prefix, "ROWS_PER_BUCKET", 20)
     plan = physical_plan(job(spark, f"{data_root}/sf0.001"))
     for node in PYTHON_NODES:
         assert node not in plan, node
