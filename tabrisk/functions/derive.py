@@ -95,8 +95,8 @@ def auc_grade(auc: Column | str) -> Column:
 
 
 def positive_probability(probability: Column | str = "probability") -> Column:
-    """P(label = 1) from a two-element probability array or ML vector."""
-    return _col(probability).getItem(1)
+    """P(label = 1), the second element of a probability array; NULL if it has none."""
+    return F.try_element_at(_col(probability), F.lit(2))
 
 
 def is_missing(name: str, data_type: T.DataType) -> Column:

@@ -54,8 +54,10 @@ def scored_decisions(spark: SparkSession, data_dir: str, need_prediction: bool =
         log.where(cond)
         .select("decision_id", VERSION, "label",
                 positive_probability("probability").alias("p"),
-                F.col("raw_prediction").getItem(1).alias("m"),
+                F.try_element_at("raw_prediction", F.lit(2)).alias("m"),
                 "prediction", *extra)
+        # A probability array without a second element cannot be ranked.
+        .where(F.col("p").isNotNull())
         .distinct()
     )
 

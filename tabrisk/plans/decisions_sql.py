@@ -9,7 +9,7 @@ _SCORED = """
 WITH s AS (
   SELECT DISTINCT decision_id, model_version, label, probability[2] AS p,
          raw_prediction[2] AS m, prediction, decided_at, application_id
-  FROM decisions WHERE label IS NOT NULL AND probability IS NOT NULL
+  FROM decisions WHERE label IS NOT NULL AND probability IS NOT NULL AND probability[2] IS NOT NULL
 )
 """
 
@@ -240,8 +240,8 @@ WITH s AS (
   SELECT DISTINCT decision_id, model_version, label, probability[2] AS p,
          raw_prediction[2] AS m, prediction
   FROM decisions
-  WHERE label IS NOT NULL AND probability IS NOT NULL AND prediction IS NOT NULL
-    AND decided_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00'
+  WHERE label IS NOT NULL AND probability IS NOT NULL AND probability[2] IS NOT NULL
+    AND prediction IS NOT NULL AND decided_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00'
 ),
 """ + _rank_auc("s", "model_version") + """,
 per AS (
