@@ -14,6 +14,7 @@ that use it.
 
 from __future__ import annotations
 
+import logging
 import threading
 from functools import reduce
 
@@ -45,6 +46,8 @@ from tabrisk.session import job_dir
 from tabrisk.sources.models import model_load, model_save
 from tabrisk.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 SPEC = ModelSpec()
 MODEL_INPUTS = [*NUMERIC_FEATURES, "employment_type", "age_group"]
 
@@ -228,12 +231,26 @@ def unscorable_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_new_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each distinct request with the saved model, write the scores, return them."""
+    """Score each distinct request with the saved model, write the scores, return them.
+
+    Also writes a one-row summary next to the scores -- requests, scored,
+    unscored -- and logs it, so the rows the model silently drops are
+    reported.
+    """
     model = saved_model(spark, data_dir)
-    scored = score(model, score_requests_table(spark, data_dir), keep=("request_id", "requested_at"))
+    requests = score_requests_table(spark, data_dir)
+    scored = score(model, requests, keep=("request_id", "requested_at"))
     out = job_dir(spark, "scored_requests", data_dir)
-    scored.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    scored.write.mode("overwrite").parquet(f"{out}/scores")
+    result = spark.read.parquet(f"{out}/scores")
+    summary = requests.agg(F.count(F.lit(1)).alias("requests")).crossJoin(
+        result.agg(F.count(F.lit(1)).alias("scored"))).withColumn(
+        "unscored", F.col("requests") - F.col("scored"))
+    summary.write.mode("overwrite").parquet(f"{out}/summary")
+    row = spark.read.parquet(f"{out}/summary").first()
+    log.info("scored %d of %d requests; %d left unscored", row["scored"], row["requests"],
+             row["unscored"])
+    return result
 
 
 def unscored_request_count(spark: SparkSession, data_dir: str) -> int:
@@ -278,15 +295,30 @@ def cross_validation_fold_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def tune_credit_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summarise_grid(cross_validation_fold_auc(spark, data_dir))
+def tune_credit_model(spark: SparkSession, data_dir: str, save_winner: bool = False) -> DataFrame:
+    """Mean fold AUC per grid setting and the winner; optionally refit and save the winner."""
+    grid = summarise_grid(cross_validation_fold_auc(spark, data_dir))
+    if save_winner:
+        save_tuned_model(spark, data_dir)
+    return grid
+
+
+def tuned_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, dict]:
+    """The winning setting refitted on all training rows, with its grid row."""
+    best = summarise_grid(cross_validation_fold_auc(spark, data_dir)).where("is_best").first()
+    spec = SPEC.with_params(reg_param=float(best["reg_param"]), max_iter=int(best["max_iter"]))
+    return trained_model(spark, data_dir, spec), best.asDict()
+
+
+def save_tuned_model(spark: SparkSession, data_dir: str) -> str:
+    """Save the refitted winner under the shared folder; returns its path."""
+    model, _ = tuned_model(spark, data_dir)
+    return model_save(model, job_dir(spark, "tuned_model", data_dir), overwrite=True)
 
 
 def tuned_holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the best setting on all training rows and take its exact test AUC."""
-    best = tune_credit_model(spark, data_dir).where("is_best").first()
-    spec = SPEC.with_params(reg_param=float(best["reg_param"]), max_iter=int(best["max_iter"]))
-    model = trained_model(spark, data_dir, spec)
+    model, best = tuned_model(spark, data_dir)
     scored = score(model, test_rows(spark, data_dir), keep=("label",))
     auc = exact_auc(scored, [], "prob_good")
     return auc.select(

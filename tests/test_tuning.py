@@ -54,3 +54,20 @@ def test_evaluation_report_tables(spark, data):
     assert sum(r.predicted_bad + r.predicted_good for r in cm) == metrics["test_rows"].value
     assert metrics["weighted_recall"].value == pytest.approx(metrics["accuracy"].value)
     assert metrics["auc"].grade in ("excellent", "good", "needs tuning")
+
+
+def test_winner_saved_and_unscored_reported(spark, data, caplog):
+    import logging
+
+    from tabrisk.session import job_dir
+    from tabrisk.sources.models import model_load
+
+    credit_model.tune_credit_model(spark, data, save_winner=True)
+    saved = model_load(job_dir(spark, "tuned_model", data))
+    model, best = credit_model.tuned_model(spark, data)
+    assert list(saved.stages[-1].coefficients) == list(model.stages[-1].coefficients)
+    with caplog.at_level(logging.INFO, logger="tabrisk.plans.credit_model"):
+        scored = credit_model.score_new_applicants(spark, data)
+    unscored = credit_model.unscored_request_count(spark, data)
+    assert any(f"{unscored} left unscored" in m for m in caplog.messages)
+    assert scored.count() + unscored == credit_model.score_requests_table(spark, data).count()
