@@ -17,9 +17,9 @@ group into range buckets first:
 The bucket count follows the data: about a million distinct values per
 bucket in the largest group, so a small group is a single bucket and
 needs no quantiles.  Bucket edges only change how work is balanced,
-never the result.  The
-small per-bucket tables are joined back with an ordinary join, so
-adaptive execution broadcasts them only when their measured size allows.
+never the result.  The small per-bucket tables are joined back with an
+ordinary join, so adaptive execution broadcasts them only when their
+measured size allows.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabrisk.session import shared_dir
+
 DEFAULT_BUCKETS = None
 MAX_BUCKETS = 4096
 ROWS_PER_BUCKET = 1_000_000
@@ -160,8 +162,6 @@ def class_counts(scored: DataFrame, group_cols: Sequence[str], score: Column | s
         )
     )
     if materialize:
-        from tabrisk.session import shared_dir
-
         shared_dir(counts.sparkSession)
         counts = counts.checkpoint(eager=True)
     return counts
