@@ -11,9 +11,11 @@ that tolerates a replayed micro-batch:
 
 Stopping a job at any point and starting it again with the same
 checkpoint resumes from the last committed batch: nothing is lost and
-nothing is counted twice.  Output tables belong to their job: a job
-rewrites or appends to its own table and to nothing else.  Large keyed state (seen ids, current rows)
-belongs in the RocksDB state store, which these jobs select.
+nothing is counted twice.  A table rewritten by a trigger that is cut
+short is rewritten whole again when that batch is replayed.  Output
+tables belong to their job: a job rewrites or appends to its own table
+and to nothing else.  Large keyed state (seen ids, current rows) belongs
+in the RocksDB state store, which these jobs select.
 """
 
 from __future__ import annotations
