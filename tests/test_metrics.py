@@ -137,3 +137,15 @@ def test_auc_grade_bounds(spark):
     df = spark.createDataFrame([(0.75,), (0.85,), (0.86,), (None,)], "auc double")
     got = [r[0] for r in df.select(auc_grade("auc")).collect()]
     assert got == ["needs tuning", "good", "excellent", None]
+
+
+def test_bucketing_never_changes_results_on_real_decisions(spark, data_root):
+    from tabrisk.plans.decisions import scored_decisions
+
+    scored = scored_decisions(spark, f"{data_root}/sf0.01")
+    one = roc_curve(scored, ["model_version"], "p", buckets=1).collect()
+    many = roc_curve(scored, ["model_version"], "p", buckets=16).collect()
+    assert_rows_close([tuple(r) for r in many], [tuple(r) for r in one], rel=0, abs_tol=0)
+    a1 = exact_auc(scored, ["model_version"], "p", buckets=1).collect()
+    a16 = exact_auc(scored, ["model_version"], "p", buckets=16).collect()
+    assert_rows_close([tuple(r) for r in a16], [tuple(r) for r in a1], rel=1e-12, abs_tol=1e-12)
