@@ -149,3 +149,20 @@ def test_bucketing_never_changes_results_on_real_decisions(spark, data_root):
     a1 = exact_auc(scored, ["model_version"], "p", buckets=1).collect()
     a16 = exact_auc(scored, ["model_version"], "p", buckets=16).collect()
     assert_rows_close([tuple(r) for r in a16], [tuple(r) for r in a1], rel=1e-12, abs_tol=1e-12)
+
+
+def test_roc_properties_on_real_decisions(spark, data_root):
+    from tabrisk.plans.decisions import decision_roc_curve
+
+    pts = decision_roc_curve(spark, f"{data_root}/odd").collect()
+    by_version = {}
+    for r in pts:
+        by_version.setdefault(r.model_version, []).append(r)
+    assert by_version
+    for rows in by_version.values():
+        rows.sort(key=lambda r: r.point_index)
+        assert [r.point_index for r in rows] == list(range(len(rows)))
+        assert math.isinf(rows[0].threshold) and (rows[0].fpr, rows[0].tpr) == (0.0, 0.0)
+        assert (rows[-1].fpr, rows[-1].tpr) == (1.0, 1.0)
+        for a, b in zip(rows, rows[1:]):
+            assert b.fpr >= a.fpr and b.tpr >= a.tpr and b.threshold < a.threshold
