@@ -78,3 +78,34 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = job_dir(spark, "csv_export", data_dir)
     csv_write(current_rows(spark, data_dir), path, replace=True)
     return csv_read(spark, path, APPLICATION_SCHEMA)
+
+
+BROKER_IN_PATH = r"brk_([0-9]+)/"
+
+
+def upload_quality_by_broker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploading broker (from the ``brk_<id>/`` folder of each file): files, data
+    lines, valid lines, quarantined lines by reason, and the quarantined share --
+    which brokers send files that need fixing.  The tier comes from the broker table
+    (NULL for brokers it lacks)."""
+    judged = judge_upload_lines(read_table(spark, data_dir, "upload_lines"))
+    broker = F.regexp_extract("file_name", BROKER_IN_PATH, 1)
+    per_broker = (
+        judged.withColumn("broker_id", F.when(broker != "", broker.cast("bigint")))
+        .groupBy("broker_id")
+        .agg(
+            F.countDistinct("file_name").alias("files"),
+            F.count_if(F.col("status") != "header").alias("data_lines"),
+            F.count_if(F.col("status") == "valid").alias("valid"),
+            F.count_if(F.col("reason") == "field_count").alias("field_count"),
+            F.count_if(F.col("reason") == "bad_value").alias("bad_value"),
+            F.count_if(F.col("reason") == "header").alias("bad_header"),
+        )
+    )
+    # The broker dimension has a fixed size whatever the data volume, so it is broadcast.
+    tiers = read_table(spark, data_dir, "brokers").select("broker_id", "tier")
+    return per_broker.join(F.broadcast(tiers), "broker_id", "left").select(
+        "broker_id", "tier", "files", "data_lines", "valid", "field_count", "bad_value",
+        "bad_header",
+        ((F.col("field_count") + F.col("bad_value")) / F.col("data_lines")).alias("quarantined_share"),
+    )

@@ -78,3 +78,38 @@ def test_ingestion_matches_plain_python(spark, data_root, scale):
     assert bad == want_bad
     for key, values in want_valid.items():
         assert got[key] == values, key
+
+
+def test_quality_by_broker_matches_plain_python(spark, data_root):
+    import re
+
+    data = f"{data_root}/sf0.01"
+    lines = spark.read.parquet(f"{data}/upload_lines.parquet").collect()
+    tiers = {r.broker_id: r.tier for r in spark.read.parquet(f"{data}/brokers.parquet").collect()}
+    want = {}
+    for r in lines:
+        m = re.search(r"brk_([0-9]+)/", r.file_name)
+        b = int(m.group(1)) if m else None
+        w = want.setdefault(b, {"files": set(), "data": 0, "valid": 0, "fc": 0, "bv": 0, "hd": 0})
+        w["files"].add(r.file_name)
+        if r.line_no == 1:
+            w["hd"] += r.line.lstrip("﻿").lower() != HEADER
+            continue
+        if r.line == "":
+            continue
+        w["data"] += 1
+        fields = split_fields(r.line)
+        if len(fields) != 9:
+            w["fc"] += 1
+        elif all(parse_value(f, k)[0] for f, k in zip(fields, KINDS)):
+            w["valid"] += 1
+        else:
+            w["bv"] += 1
+    got = {r.broker_id: r for r in uploads.upload_quality_by_broker(spark, data).collect()}
+    assert set(got) == set(want)
+    for b, w in want.items():
+        r = got[b]
+        assert (r.files, r.data_lines, r.valid, r.field_count, r.bad_value, r.bad_header) == (
+            len(w["files"]), w["data"], w["valid"], w["fc"], w["bv"], w["hd"])
+        assert r.tier == tiers.get(b)
+        assert r.quarantined_share == pytest.approx((w["fc"] + w["bv"]) / w["data"])
