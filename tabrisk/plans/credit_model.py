@@ -87,7 +87,7 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling_rows(spark, data_dir).where(F.col("is_train"))
 
 
-def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling_rows(spark, data_dir).where(~F.col("is_train"))
 
 
@@ -122,7 +122,7 @@ def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 def score_holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     model = trained_model(spark, data_dir)
-    return score(model, test_rows(spark, data_dir), keep=(KEY, "label"))
+    return score(model, holdout_rows(spark, data_dir), keep=(KEY, "label"))
 
 
 def holdout_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +165,7 @@ def feature_importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_reload_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test rows with the fitted and the reloaded model and count differences."""
-    test = test_rows(spark, data_dir)
+    test = holdout_rows(spark, data_dir)
     a = score(trained_model(spark, data_dir), test, keep=(KEY,))
     b = score(saved_model(spark, data_dir), test, keep=(KEY,)).select(
         F.col(KEY).alias("_k"), F.col("prob_good").alias("_p"), F.col("prediction").alias("_y"))
@@ -319,7 +319,7 @@ def save_tuned_model(spark: SparkSession, data_dir: str) -> str:
 def tuned_holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the best setting on all training rows and take its exact test AUC."""
     model, best = tuned_model(spark, data_dir)
-    scored = score(model, test_rows(spark, data_dir), keep=("label",))
+    scored = score(model, holdout_rows(spark, data_dir), keep=("label",))
     auc = exact_auc(scored, [], "prob_good")
     return auc.select(
         F.lit(int(best["param_index"])).alias("param_index"),
