@@ -76,3 +76,18 @@ def test_plan_has_no_python_and_no_global_window(spark, data_root, job, monkeypa
     for node in PYTHON_NODES:
         assert node not in plan, node
     assert not global_windows(plan)
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, data_root):
+    """A key holding a large share of rows reaches the reducer as partial rows only."""
+    data = f"{data_root}/sf0.001"
+    current = physical_plan(applicants.current_rows(spark, data, ["application_id", "label"]))
+    assert "partial_max_by" in current
+    brokers = physical_plan(applicants.label_rate_by_broker(spark, data))
+    assert "partial_count" in brokers
+    rows = [(1, i, "x") for i in range(300)] + [(k, 0, "y") for k in range(2, 600)]
+    df = spark.createDataFrame(rows, "id int, ts int, v string")
+    from tabrisk.operators.versions import latest_versions
+
+    hot = latest_versions(df, "id", "ts").where("id = 1").collect()
+    assert [tuple(r) for r in hot] == [(1, 299, "x")]
