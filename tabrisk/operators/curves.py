@@ -101,7 +101,9 @@ def roc_curve(scored: DataFrame, group_cols: Sequence[str], score: Column | str,
         keep = first | last | changes
     else:
         keep = F.lit(True)
-    kept = ranked.where(keep).withColumn("_one", F.lit(1.0))
+    # The kept points feed a second running total (their numbering) whose
+    # consumers would each recompute the windows above; store them once.
+    kept = ranked.where(keep).withColumn("_one", F.lit(1.0)).checkpoint(eager=True)
     numbered = running_totals(kept, groups, "score", ["_one"], descending=True, buckets=buckets)
     points = numbered.select(
         *groups,

@@ -14,9 +14,10 @@ group into range buckets first:
 4. A window over (group, bucket) adds the running total inside the
    bucket to that offset.
 
-The bucket count follows the data: about a million distinct values per
-bucket in the largest group, so a small group is a single bucket and
-needs no quantiles.  Bucket edges only change how work is balanced,
+The bucket count follows the data: at most about a million distinct
+values per bucket in the largest group, and enough buckets to use every
+core once a group is large; a small group is a single bucket and needs
+no quantiles.  Bucket edges only change how work is balanced,
 never the result.  The small per-bucket tables are joined back with an
 ordinary join, so adaptive execution broadcasts them only when their
 measured size allows.
@@ -34,6 +35,7 @@ from tabrisk.session import shared_dir
 DEFAULT_BUCKETS = None
 MAX_BUCKETS = 4096
 ROWS_PER_BUCKET = 1_000_000
+MIN_ROWS_TO_SPLIT = 100_000
 DEFAULT_ACCURACY = 20_000
 
 
@@ -56,13 +58,18 @@ def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
 
 def bucket_count(df: DataFrame, group_cols: Sequence[str],
                  rows_per_bucket: int | None = None, max_buckets: int = MAX_BUCKETS) -> int:
-    """Buckets needed so the largest group's bucket holds about ``rows_per_bucket``
-    rows (default ``ROWS_PER_BUCKET``): a bucket is sorted within one task."""
+    """Buckets for the largest group: at most ``rows_per_bucket`` rows (default
+    ``ROWS_PER_BUCKET``) each, since a bucket is sorted within one task, and, once
+    the group has ``MIN_ROWS_TO_SPLIT`` rows per bucket to spare, enough buckets to
+    keep every core of the cluster busy."""
     rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     groups = list(group_cols)
     sizes = df.groupBy(*groups).count() if groups else df.agg(F.count(F.lit(1)).alias("count"))
     largest = sizes.agg(F.max("count")).first()[0] or 0
-    return int(max(1, min(max_buckets, -(-largest // rows_per_bucket))))
+    needed = -(-largest // rows_per_bucket)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    useful = min(2 * cores, largest // MIN_ROWS_TO_SPLIT)
+    return int(max(1, min(max_buckets, max(needed, useful))))
 
 
 def with_range_bucket(df: DataFrame, group_cols: Sequence[str], order_col: str,
