@@ -72,6 +72,8 @@ def binned_auc(scored: DataFrame, group_cols: Sequence[str], score: Column | str
         .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
         # Higher blocks hold lower scores, so negate to keep "larger is better".
         .select(*groups, (-F.col("_block")).cast("double").alias("score"), "pos", "neg")
+        # At most num_bins rows per group; stored once for its several consumers.
+        .checkpoint(eager=True)
     )
     out = _auc_from_counts(blocks, groups, buckets)
     return out.select(*groups, "n_rows", "auc")
