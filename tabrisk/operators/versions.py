@@ -2,9 +2,10 @@
 
 The feed holds every received version of a record (exact re-sends
 included).  ``latest_versions`` keeps, per key, the row with the greatest
-version timestamp.  It is a ``max_by`` aggregate, so Spark combines
-versions map-side before the shuffle: a key that holds a large share of
-all rows still reaches the reducer as one partial row per input
+version timestamp, written as ``row_number() = 1`` over the key.  Spark
+plans that as a group limit applied on both sides of the shuffle: each
+map task first keeps only its newest row per key, so a key that holds a
+large share of all rows reaches the reducer as at most one row per input
 partition, never as one huge group.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,13 +27,13 @@ def latest_versions(df: DataFrame, key: str, version_col: str,
     """
     cols = list(columns) if columns is not None else list(df.columns)
     carried = list(dict.fromkeys(cols + [key, version_col]))
-    packed = F.struct(*[F.col(c) for c in carried])
-    latest = (
+    newest = Window.partitionBy(key).orderBy(F.col(version_col).desc())
+    return (
         df.select(*carried)
-        .groupBy(key)
-        .agg(F.max_by(packed, F.col(version_col)).alias("_latest"))
+        .withColumn("_rank", F.row_number().over(newest))
+        .where(F.col("_rank") == 1)
+        .select(*cols)
     )
-    return latest.select(*[F.col(f"_latest.{c}").alias(c) for c in cols])
 
 
 def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:

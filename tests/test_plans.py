@@ -82,7 +82,9 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, data_root):
     """A key holding a large share of rows reaches the reducer as partial rows only."""
     data = f"{data_root}/sf0.001"
     current = physical_plan(applicants.current_rows(spark, data, ["application_id", "label"]))
-    assert "partial_max_by" in current
+    # The newest row per key is kept on the map side, before the exchange.
+    below_shuffle = current[current.index("Exchange"):]
+    assert "WindowGroupLimit" in below_shuffle and "Partial" in below_shuffle
     brokers = physical_plan(applicants.label_rate_by_broker(spark, data))
     assert "partial_count" in brokers
     rows = [(1, i, "x") for i in range(300)] + [(k, 0, "y") for k in range(2, 600)]
