@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabrisk.columns import APPLICANT_COLUMNS
 from tabrisk.plans.credit_model import saved_model
 from tabrisk.session import job_dir
-from tabrisk.sources.tables import read_table
+from tabrisk.sources.tables import read_table, table_path
 from tabrisk.streaming.jobs import (
     current_table_stream,
     decision_monitor_stream,
@@ -25,35 +25,44 @@ def _schema(spark: SparkSession, data_dir: str, name: str):
     return read_table(spark, data_dir, name).schema
 
 
+def _source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """(folder, file glob) to stream a table from, whether it is one file or a folder."""
+    path = table_path(data_dir, name)
+    files = read_table(spark, data_dir, name).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return data_dir, f"{name}.parquet"
+    return path, "*.parquet"
+
+
 def streaming_decision_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts per model version and UTC day, kept by a stream over the log."""
     base = job_dir(spark, "decision_monitor", data_dir)
-    q = decision_monitor_stream(spark, data_dir,
-                                _schema(spark, data_dir, "decisions"),
-                                f"{base}/counts", f"{base}/checkpoint",
-                                file_glob="decisions.parquet")
+    folder, glob = _source(spark, data_dir, "decisions")
+    q = decision_monitor_stream(spark, folder, _schema(spark, data_dir, "decisions"),
+                                f"{base}/counts", f"{base}/checkpoint", file_glob=glob)
     q.awaitTermination()
     return spark.read.parquet(f"{base}/counts").select(
         "model_version", "day", "label", "prediction", "count")
 
 
 def streaming_intake_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily intake per channel (versions, applications, late versions) kept by a stream."""
     base = job_dir(spark, "intake_counts", data_dir)
-    q = intake_counts_stream(spark, data_dir,
-                             _schema(spark, data_dir, "applications"),
-                             f"{base}/counts", f"{base}/checkpoint",
-                             file_glob="applications.parquet")
+    folder, glob = _source(spark, data_dir, "applications")
+    q = intake_counts_stream(spark, folder, _schema(spark, data_dir, "applications"),
+                             f"{base}/counts", f"{base}/checkpoint", file_glob=glob)
     q.awaitTermination()
     return spark.read.parquet(f"{base}/counts").select(
         "day", "channel", "versions", "applications", "late_versions")
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request scored once by the saved model, appended by an exactly-once stream."""
     base = job_dir(spark, "request_scoring", data_dir)
     model = saved_model(spark, data_dir)
-    q = request_scoring_stream(spark, data_dir,
-                               _schema(spark, data_dir, "score_requests"), model,
-                               f"{base}/scores", f"{base}/checkpoint",
-                               file_glob="score_requests.parquet")
+    folder, glob = _source(spark, data_dir, "score_requests")
+    q = request_scoring_stream(spark, folder, _schema(spark, data_dir, "score_requests"), model,
+                               f"{base}/scores", f"{base}/checkpoint", file_glob=glob)
     q.awaitTermination()
     return spark.read.parquet(f"{base}/scores").select(
         "request_id", "requested_at", "margin", "prob_good", "prediction")
@@ -62,10 +71,9 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application feed upserted into a current table by a checkpointed stream."""
     base = job_dir(spark, "current_applications", data_dir)
-    q = current_table_stream(spark, data_dir,
-                             _schema(spark, data_dir, "applications"),
+    folder, glob = _source(spark, data_dir, "applications")
+    q = current_table_stream(spark, folder, _schema(spark, data_dir, "applications"),
                              "application_id", "received_at",
-                             f"{base}/table", f"{base}/checkpoint",
-                             file_glob="applications.parquet")
+                             f"{base}/table", f"{base}/checkpoint", file_glob=glob)
     q.awaitTermination()
     return spark.read.parquet(f"{base}/table").select(*APPLICANT_COLUMNS)
