@@ -27,24 +27,24 @@ def _split_files(df, folder, parts, order_col):
     return paths
 
 
-def _feed(spark, scratch, name, table, parts, order_col):
+def _feed(scratch, name, table, parts, order_col):
     """Stage a table as numbered files; return (source folder, staged parts)."""
     staged = _split_files(table, f"{scratch}/{name}_staged", parts, order_col)
     source = f"{scratch}/{name}_source"
     return source, staged
 
 
-def _release(spark, staged_path, source, index):
+def _release(spark, staged_path, source):
     spark.read.parquet(staged_path).coalesce(1).write.mode("append").parquet(source)
 
 
 def test_decision_monitor_restarts(spark, data_root, scratch):
     data = f"{data_root}/odd"
     log = decisions.decision_log(spark, data)
-    source, staged = _feed(spark, scratch, "dec", log, 3, "decision_id")
+    source, staged = _feed(scratch, "dec", log, 3, "decision_id")
     out, ckpt = f"{scratch}/dec_counts", f"{scratch}/dec_ckpt"
     for i, part in enumerate(staged):
-        _release(spark, part, source, i)
+        _release(spark, part, source)
         decision_monitor_stream(spark, source, log.schema, out, ckpt).awaitTermination()
         if i == 0:
             # Restart again with no new input: nothing changes.
@@ -58,10 +58,10 @@ def test_decision_monitor_restarts(spark, data_root, scratch):
 def test_intake_counts_restarts(spark, data_root, scratch):
     data = f"{data_root}/odd"
     feed = applicants.application_feed(spark, data)
-    source, staged = _feed(spark, scratch, "apps", feed, 2, "received_at")
+    source, staged = _feed(scratch, "apps", feed, 2, "received_at")
     out, ckpt = f"{scratch}/intake", f"{scratch}/intake_ckpt"
-    for i, part in enumerate(staged):
-        _release(spark, part, source, i)
+    for part in staged:
+        _release(spark, part, source)
         intake_counts_stream(spark, source, feed.schema, out, ckpt).awaitTermination()
     got = spark.read.parquet(out)
     rows = feed.select("application_id", "received_at", "channel", "applied_at").distinct()
@@ -77,11 +77,11 @@ def test_intake_counts_restarts(spark, data_root, scratch):
 def test_current_table_restarts(spark, data_root, scratch):
     data = f"{data_root}/odd"
     feed = applicants.application_feed(spark, data)
-    source, staged = _feed(spark, scratch, "cur", feed, 3, "received_at")
+    source, staged = _feed(scratch, "cur", feed, 3, "received_at")
     out, ckpt = f"{scratch}/current", f"{scratch}/current_ckpt"
     seen = None
-    for i, part in enumerate(staged):
-        _release(spark, part, source, i)
+    for part in staged:
+        _release(spark, part, source)
         current_table_stream(spark, source, feed.schema, "application_id", "received_at",
                              out, ckpt).awaitTermination()
         seen = spark.read.parquet(source)
@@ -96,10 +96,10 @@ def test_request_scoring_exactly_once(spark, data_root, scratch):
     requests = spark.read.parquet(f"{data}/score_requests.parquet")
     train = applicants.current_rows(spark, data).where("label IS NOT NULL")
     model = fit_pipeline(train, ModelSpec())
-    source, staged = _feed(spark, scratch, "req", requests, 3, "arrived_at")
+    source, staged = _feed(scratch, "req", requests, 3, "arrived_at")
     out, ckpt = f"{scratch}/scored", f"{scratch}/scored_ckpt"
-    for i, part in enumerate(staged):
-        _release(spark, part, source, i)
+    for part in staged:
+        _release(spark, part, source)
         request_scoring_stream(spark, source, requests.schema, model, out, ckpt).awaitTermination()
     got = spark.read.parquet(out)
     assert got.count() == got.select("request_id").distinct().count()
