@@ -1,40 +1,44 @@
-"""Where jobs keep the files they make: the session's shared checkpoint folder."""
+"""Where jobs keep the files they make: the folder the cluster shares."""
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder this application may write to.
-
-    It is the checkpoint folder the cluster names in ``spark.checkpoint.dir``
-    (or one set with ``SparkContext.setCheckpointDir``), so every executor
-    can read what another wrote.  Only a local-mode session without such a
-    setting falls back to a fresh temporary folder.
+    """The shared folder that outlives this application.
+
+    It is the folder the cluster names in ``spark.checkpoint.dir``, or the
+    one given to ``SparkContext.setCheckpointDir``.  Spark keeps each
+    application's own checkpoints in a fresh subfolder there; models, tables
+    and stream checkpoints that a later application must find again go to
+    the folder itself.  Without such a setting it is a folder beside the
+    warehouse tables.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="tabrisk-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rpartition("/")[0]
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tabrisk"
 
 
-def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """A folder for one job over one input folder, inside the shared folder.
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read from there.
 
-    Spark places each application's checkpoints in a fresh subfolder of the
-    configured one, so these folders belong to the current run: jobs may
-    replace what they wrote there without touching anyone else's files.
+    Several consumers then share one computation, and a lost executor costs
+    no more than the reads it was doing.
     """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """One job's folder for one input folder, the same in every application."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark).rstrip('/')}/tabrisk/{job}/{digest}"
+    return f"{shared_dir(spark)}/tabrisk/{job}/{digest}"
