@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabrisk.llm import exact_dedup, language, mixing, near_dedup, packing, sharding, toxicity
+from tabrisk.llm import exact_dedup, language, mixing, near_dedup, packing, sharding, suffix_dedup, toxicity
 from tabrisk.llm.text import fold_of
 from tabrisk.sources.tables import read_table
 
@@ -75,3 +75,10 @@ def pack_corpus(spark: SparkSession, data_dir: str, vocabulary: str | None = Non
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose five-word runs are at least 75% alike; the smallest id of a group stays."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text of 100 bytes or more, and what remains."""
+    cut = suffix_dedup.cut_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+                      "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

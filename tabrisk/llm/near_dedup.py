@@ -29,11 +29,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabrisk.llm.components import connected_components
+from tabrisk.llm.text import small_or_shuffled
 from tabrisk.session import stored
 
 SHINGLE_WORDS = 5
 COORDINATES = 40
 LEAST_MATCHES = 18
+#: Up to this many identifiers (some 50 MB) go to every executor; more are joined by a shuffle.
+MOST_BROADCAST_IDS = 2_000_000
 _BLOCK = 1 << 16
 
 _random = np.random.default_rng(20)
@@ -141,25 +144,26 @@ def _can_link(n: Column, other_n: Column, common: Column, other_common: Column)
 
 
 def _members(docs: DataFrame, posted: DataFrame) -> DataFrame:
-    """The posted documents: ``id``, ``n`` (set size) and the ``shared`` part of the set.
+    """The posted documents: ``id``, ``n`` (set size), ``shingles`` and how many are ``common``.
 
     Only runs that another posted document has too can count towards a link.
     Documents that share less than 75% of their own set can have none and are
     left out.
     """
     ids = posted.select("id").distinct()
-    sets = stored(shingle_sets(docs.join(ids, "id")))
-    runs = sets.select("id", F.explode("shingles").alias("run"))
+    sets = stored(shingle_sets(docs.join(small_or_shuffled(ids, MOST_BROADCAST_IDS), "id")))
+    # Half of each hash is enough here: a collision can only raise the count, which stays an upper bound.
+    runs = sets.select("id", F.explode("shingles").alias("run")).select("id", F.shiftright("run", 32).cast("int").alias("run"))
     common = runs.groupBy("run").agg(F.count("*").alias("holders")).where("holders > 1").select("run")
-    shared = runs.join(common, "run").groupBy("id").agg(F.collect_list("run").alias("shared"))
-    sized = sets.select("id", F.size("shingles").alias("n")).join(shared, "id")
-    return sized.where(4 * F.size("shared") >= 3 * F.col("n"))
+    shared = runs.join(common, "run").groupBy("id").agg(F.count("*").alias("common"))
+    sized = sets.select("id", F.size("shingles").alias("n"), "shingles").join(shared, "id")
+    return sized.where("4 * common >= 3 * n")
 
 
 def _confirmed(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are at least 75% alike."""
     def side(name: str) -> DataFrame:
-        return members.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("shared").alias(f"set_{name}"))
+        return members.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("shingles").alias(f"set_{name}"))
 
     both = F.size(F.array_intersect("set_a", "set_b"))
     return (
@@ -176,12 +180,14 @@ def near_duplicate_links(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """
     posted = stored(postings(signed))
     members = stored(_members(docs, posted))
-    sizes = members.select("id", "n", F.size("shared").alias("common"))
+    sizes = members.select("id", "n", "common")
     posted = stored(posted.join(sizes, "id"))
     met = ["at", "value"]
 
-    # Everyone under a value against the most typical document there.
-    typical = posted.groupBy(*met).agg(F.max(F.struct("weight", "id", "n", "common")).alias("hub"))
+    # Everyone under a value against the most typical document there: an original has more of
+    # what its copies share, in its signature and in its whole set, than any edited copy.
+    typical = posted.groupBy(*met).agg(F.max(F.struct(
+        (F.col("weight") * F.col("common") / F.col("n")).alias("typical"), "id", "n", "common")).alias("hub"))
     spokes = posted.join(typical, met).where(
         (F.col("id") != F.col("hub.id")) & _can_link(F.col("n"), F.col("hub.n"), F.col("common"), F.col("hub.common")))
     links = stored(_confirmed(spokes.select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct(), members))

@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable, Iterable
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: ASCII white space; a word is a run of anything else.
@@ -25,6 +25,11 @@ def word_count(column: str = "text") -> Column:
     return F.regexp_count(whole_text(column), F.lit(WORD)).cast("long")
 
 
+def small_or_shuffled(rows: DataFrame, most: int) -> DataFrame:
+    """``rows`` for a join: sent to every executor if there are at most ``most``, else as they are."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def fold_of(id_column: str = "doc_id", folds: int = 4) -> Column:
     """A repeatable fold 0 .. folds-1 from the identifier alone; NULL ids are in fold 0."""
     text_id = F.coalesce(F.col(id_column).cast("string"), F.lit(""))
