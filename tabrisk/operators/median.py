@@ -10,6 +10,9 @@ handful of numbers reach the driver.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from itertools import accumulate
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +52,8 @@ def exact_median(df: DataFrame, col: str, select_limit: int = SELECT_LIMIT) -> f
                 F.count_if((F.col("x") >= new_lo) & (F.col("x") <= new_hi)).alias("inside"),
             ).first()
             nb, ni = below + stats["below"], stats["inside"]
+            if new_lo == new_hi and nb <= k1 and k2 < nb + ni:
+                return new_lo
             if nb <= k1 and k2 < nb + ni and ni < inside:
                 lo, hi, below, inside = new_lo, new_hi, nb, ni
             else:
@@ -60,8 +65,10 @@ def exact_median(df: DataFrame, col: str, select_limit: int = SELECT_LIMIT) -> f
             cond = cond & (F.col("x") >= lo)
         if hi is not None:
             cond = cond & (F.col("x") <= hi)
-        middle = values.where(cond).agg(F.sort_array(F.collect_list("x")).alias("xs")).first()["xs"]
-        a, b = middle[k1 - below], middle[k2 - below]
+        # One row per distinct value, however many rows tie at it.
+        by_value = values.where(cond).groupBy("x").count().orderBy("x").collect()
+        reached = list(accumulate((row["count"] for row in by_value), initial=below))[1:]
+        a, b = (by_value[bisect_right(reached, k)]["x"] for k in (k1, k2))
         return (a + b) / 2.0
     finally:
         values.unpersist()

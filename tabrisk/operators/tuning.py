@@ -94,8 +94,10 @@ def cross_validate(spark: SparkSession, rows: DataFrame, spec: ModelSpec,
 
 def summarise_grid(fold_auc: DataFrame) -> DataFrame:
     """Mean AUC per setting and the best one (highest mean, lowest index on ties)."""
-    means = fold_auc.groupBy("param_index", "reg_param", "max_iter").agg(
-        F.avg("auc").alias("mean_auc"))
+    # Summed in fold order, so that equal settings get equal means to the last digit.
+    folds = F.array_sort(F.collect_list(F.when(F.col("auc").isNotNull(), F.struct("fold", "auc"))))
+    means = fold_auc.groupBy("param_index", "reg_param", "max_iter").agg(folds.alias("folds")).withColumn(
+        "mean_auc", F.try_divide(F.aggregate("folds", F.lit(0.0), lambda total, f: total + f["auc"]), F.size("folds")))
     # One row per grid setting: a handful of rows, so one ordered window is fine.
     best = Window.orderBy(F.col("mean_auc").desc_nulls_last(), F.col("param_index").asc())
     return means.select(

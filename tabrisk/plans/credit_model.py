@@ -15,11 +15,10 @@ that use it.
 from __future__ import annotations
 
 import logging
-import threading
 from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.columns import NUMERIC_FEATURES
@@ -42,8 +41,8 @@ from tabrisk.operators.model import (
 )
 from tabrisk.operators.tuning import cross_validate, param_grid, summarise_grid
 from tabrisk.plans.applicants import KEY, current_rows
-from tabrisk.session import job_dir
-from tabrisk.sources.models import model_load, model_save
+from tabrisk.session import job_dir, stored
+from tabrisk.sources.models import model_exists, model_load, model_save
 from tabrisk.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -51,14 +50,6 @@ log = logging.getLogger(__name__)
 SPEC = ModelSpec()
 MODEL_INPUTS = [*NUMERIC_FEATURES, "employment_type", "age_group"]
 
-_lock = threading.RLock()
-_memo: dict = {}
-
-
-def _memo_key(spark: SparkSession, data_dir: str, *parts) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), *parts)
-
-
 def with_assignment(df: DataFrame, key: str = KEY) -> DataFrame:
     """Add is_train (75% of keys) and fold (0..2) from hashes of ``key``."""
     return df.withColumn("is_train", in_training_split(key)).withColumn("fold", fold_of(key))
@@ -70,17 +61,9 @@ def train_test_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled current applications with is_train and fold, written once to the shared folder."""
-    k = _memo_key(spark, data_dir, "rows")
-    with _lock:
-        path = _memo.get(k)
-        if path is None:
-            path = job_dir(spark, "modelling_rows", data_dir)
-            cur = current_rows(spark, data_dir, [KEY, *MODEL_INPUTS, "label"])
-            rows = with_assignment(cur.where(F.col("label").isNotNull()))
-            rows.write.mode("overwrite").parquet(path)
-            _memo[k] = path
-    return spark.read.parquet(path)
+    """Labelled current applications with is_train and fold, as the feed has them now."""
+    cur = current_rows(spark, data_dir, [KEY, *MODEL_INPUTS, "label"])
+    return stored(with_assignment(cur.where(F.col("label").isNotNull())))
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,15 +79,10 @@ def model_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def trained_model(spark: SparkSession, data_dir: str, spec: ModelSpec = SPEC) -> PipelineModel:
-    """Fit on the training split (once per session, input and spec) and save the model."""
-    k = _memo_key(spark, data_dir, "model", spec)
-    with _lock:
-        model = _memo.get(k)
-        if model is None:
-            model = fit_pipeline(training_rows(spark, data_dir), spec)
-            if spec == SPEC:
-                model_save(model, model_path(spark, data_dir), overwrite=True)
-            _memo[k] = model
+    """Fit on the training split; the reference setting's model replaces the saved one."""
+    model = fit_pipeline(training_rows(spark, data_dir), spec)
+    if spec == SPEC:
+        model_save(model, model_path(spark, data_dir), overwrite=True)
     return model
 
 
@@ -115,13 +93,18 @@ def train_credit_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The model ``train_credit_model`` saves, loaded back from storage."""
-    trained_model(spark, data_dir)
-    return model_load(model_path(spark, data_dir))
+    """The model that ``train_credit_model`` saved, in this application or an earlier one.
+
+    It is fitted first only where none has been saved yet.
+    """
+    path = model_path(spark, data_dir)
+    if not model_exists(spark, path):
+        trained_model(spark, data_dir)
+    return model_load(path)
 
 
 def score_holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = trained_model(spark, data_dir)
+    model = saved_model(spark, data_dir)
     return score(model, holdout_rows(spark, data_dir), keep=(KEY, "label"))
 
 
@@ -283,42 +266,40 @@ def _cv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validation_fold_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact held-out AUC of every grid setting on every fold, computed once per session."""
-    k = _memo_key(spark, data_dir, "cv")
-    with _lock:
-        path = _memo.get(k)
-        if path is None:
-            path = job_dir(spark, "cross_validation", data_dir)
-            cv = cross_validate(spark, _cv_rows(spark, data_dir), SPEC, param_grid())
-            cv.write.mode("overwrite").parquet(path)
-            _memo[k] = path
-    return spark.read.parquet(path)
-
-
-def tune_credit_model(spark: SparkSession, data_dir: str, save_winner: bool = False) -> DataFrame:
-    """Mean fold AUC per grid setting and the winner; optionally refit and save the winner."""
-    grid = summarise_grid(cross_validation_fold_auc(spark, data_dir))
-    if save_winner:
-        save_tuned_model(spark, data_dir)
+    """Exact held-out AUC of every grid setting on every fold."""
+    return stored(cross_validate(spark, _cv_rows(spark, data_dir), SPEC, param_grid()))
+
+
+def tune_credit_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fold AUC per grid setting, with the winner marked.
+
+    The winner is refitted on all training rows, tested on the held-out ones
+    (the AUC is logged) and saved beside the credit model.
+    """
+    grid = stored(summarise_grid(cross_validation_fold_auc(spark, data_dir)))
+    best = grid.where("is_best").first()
+    if best is not None:
+        model = _refitted(spark, data_dir, best)
+        model_save(model, tuned_model_path(spark, data_dir), overwrite=True)
+        tested = exact_auc(score(model, holdout_rows(spark, data_dir), keep=("label",)), [], "prob_good").first()
+        log.info("setting %d wins; test AUC %s", best["param_index"], tested and tested["auc"])
     return grid
 
 
-def tuned_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, dict]:
-    """The winning setting refitted on all training rows, with its grid row."""
-    best = summarise_grid(cross_validation_fold_auc(spark, data_dir)).where("is_best").first()
-    spec = SPEC.with_params(reg_param=float(best["reg_param"]), max_iter=int(best["max_iter"]))
-    return trained_model(spark, data_dir, spec), best.asDict()
+def tuned_model_path(spark: SparkSession, data_dir: str) -> str:
+    return job_dir(spark, "tuned_model", data_dir)
 
 
-def save_tuned_model(spark: SparkSession, data_dir: str) -> str:
-    """Save the refitted winner under the shared folder; returns its path."""
-    model, _ = tuned_model(spark, data_dir)
-    return model_save(model, job_dir(spark, "tuned_model", data_dir), overwrite=True)
+def _refitted(spark: SparkSession, data_dir: str, setting: Row) -> PipelineModel:
+    """A grid setting fitted on all training rows."""
+    spec = SPEC.with_params(reg_param=float(setting["reg_param"]), max_iter=int(setting["max_iter"]))
+    return fit_pipeline(training_rows(spark, data_dir), spec)
 
 
 def tuned_holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the best setting on all training rows and take its exact test AUC."""
-    model, best = tuned_model(spark, data_dir)
+    best = summarise_grid(cross_validation_fold_auc(spark, data_dir)).where("is_best").first()
+    model = _refitted(spark, data_dir, best)
     scored = score(model, holdout_rows(spark, data_dir), keep=("label",))
     auc = exact_auc(scored, [], "prob_good")
     return auc.select(
@@ -384,8 +365,8 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col(f"{c}__training__std").alias("training_std"),
             F.col(f"{c}__requests__mean").alias("requests_mean"),
             F.col(f"{c}__requests__std").alias("requests_std"),
-            ((F.col(f"{c}__requests__mean") - F.col(f"{c}__training__mean"))
-             / F.col(f"{c}__training__std")).alias("mean_shift"),
+            F.try_divide(F.col(f"{c}__requests__mean") - F.col(f"{c}__training__mean"),
+                         F.col(f"{c}__training__std")).alias("mean_shift"),
         )
         for c in NUMERIC_FEATURES
     ])

@@ -174,9 +174,8 @@ def auc_by_broker_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broker tier of each decision's current application; 'direct' without a broker,
     'unknown' for brokers missing from the broker table."""
     joined = _with_application(spark, data_dir, ["broker_id"])
-    # The broker dimension has a fixed size whatever the data volume, so it is broadcast.
     brokers = read_table(spark, data_dir, "brokers").select("broker_id", "tier")
-    tiered = joined.join(F.broadcast(brokers), "broker_id", "left").withColumn(
+    tiered = joined.join(brokers, "broker_id", "left").withColumn(
         "tier",
         F.when(F.col("broker_id").isNull(), F.lit("direct"))
         .when(F.col("tier").isNull(), F.lit("unknown"))

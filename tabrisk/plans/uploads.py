@@ -20,10 +20,11 @@ UPLOAD_COLUMNS = ["file_name", "line_no", *[f.name for f in UPLOAD_RECORD_SCHEMA
 
 
 def ingest_uploads(lines: DataFrame, path: str, replace_files: bool = False) -> None:
-    """Parse upload lines once and write every verdict, partitioned by status and file.
+    """Parse upload lines once and write every verdict, partitioned by file.
 
-    Valid rows and quarantined lines land in one table in a single pass
-    (``status=valid`` / ``status=quarantine``).  With ``replace_files``
+    Valid rows, quarantined lines and headers land in one table in a single
+    pass, told apart by ``status``.  A file is replaced as a whole when it is
+    sent again, whichever way its lines' verdicts changed.  With ``replace_files``
     (for a table the caller's job owns), dynamic partition overwrite
     replaces only the files present in ``lines``, so re-ingesting a file
     (or rerunning after a stop) gives the same table without touching
@@ -33,11 +34,11 @@ def ingest_uploads(lines: DataFrame, path: str, replace_files: bool = False) ->
     if lines.rdd.getNumPartitions() < parallelism:
         # Too few input splits (e.g. one large row group): spread the parsing.
         lines = lines.repartition(parallelism)
-    judged = judge_upload_lines(lines).where(F.col("status") != "header")
+    judged = judge_upload_lines(lines)
     # Rebalance by file before the partitioned write: few files per upload,
     # while adaptive execution splits an upload that holds a large share of lines.
     writer = (judged.withColumn("source_file", F.col("file_name"))
-              .hint("rebalance", "source_file").write.partitionBy("status", "source_file"))
+              .hint("rebalance", "source_file").write.partitionBy("source_file"))
     if replace_files:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -102,10 +103,9 @@ def upload_quality_by_broker(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("reason") == "header").alias("bad_header"),
         )
     )
-    # The broker dimension has a fixed size whatever the data volume, so it is broadcast.
     tiers = read_table(spark, data_dir, "brokers").select("broker_id", "tier")
-    return per_broker.join(F.broadcast(tiers), "broker_id", "left").select(
+    return per_broker.join(tiers, "broker_id", "left").select(
         "broker_id", "tier", "files", "data_lines", "valid", "field_count", "bad_value",
         "bad_header",
-        ((F.col("field_count") + F.col("bad_value")) / F.col("data_lines")).alias("quarantined_share"),
+        F.try_divide(F.col("field_count") + F.col("bad_value"), F.col("data_lines")).alias("quarantined_share"),
     )

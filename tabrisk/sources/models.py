@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
 
 
 def model_save(model: PipelineModel, path: str, overwrite: bool = False) -> str:
@@ -18,6 +19,14 @@ def model_save(model: PipelineModel, path: str, overwrite: bool = False) -> str:
     return path
 
 
+def model_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a whole model is saved under ``path``: its description and its last stage's data."""
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = files.Path(path)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.exists(files.Path(folder, "metadata/_SUCCESS")) and system.exists(files.Path(folder, "stages"))
+
+
 def model_load(path: str) -> PipelineModel:
     """Restore a pipeline that scores exactly as the saved one did."""
     return PipelineModel.load(path)

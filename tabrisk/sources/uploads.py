@@ -25,18 +25,22 @@ from pyspark.sql import types as T
 
 from tabrisk.columns import UPLOAD_RECORD_SCHEMA
 
-# One CSV field after its leading comma: a fully quoted field (quotes doubled
-# inside) or plain text up to the next comma.  The line gets a comma prefixed,
-# so every match consumes at least one character and empty fields survive.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Stands for a comma between fields while the line is cut at its quotes.
+FIELD_END = "\x00\x01"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 BYTE_ORDER_MARK = "﻿"
 
 
 def split_csv_fields(line: Column) -> Column:
-    """Array of unquoted field texts, NULL for empty fields."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+    """Array of unquoted field texts, NULL for empty fields.
+
+    Cut at its double quotes, a line has its even-numbered parts outside
+    quotes; only their commas end a field.
+    """
+    parts = F.transform(F.split(line, '"', -1), lambda part, i: F.when(
+        i % 2 == 0, F.replace(part, F.lit(","), F.lit(FIELD_END))).otherwise(part))
+    raw = F.split(F.array_join(parts, '"'), FIELD_END, -1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
@@ -72,8 +76,8 @@ def judge_upload_lines(lines: DataFrame, schema: T.StructType = UPLOAD_RECORD_SC
     """Every non-empty line with its verdict, in one pass.
 
     Columns: file_name, line_no, line, status ('valid', 'quarantine' or
-    'header'), reason (NULL unless quarantined: 'header', 'field_count' or
-    'bad_value') and the schema's typed fields (NULL unless valid).  Line 1
+    'header'), reason (NULL unless something is wrong: 'field_count' or
+    'bad_value' for quarantined lines, 'header' for a header that names other fields) and the schema's typed fields (NULL unless valid).  Line 1
     of each file is its header.
     """
     n = len(schema.fields)
@@ -90,8 +94,8 @@ def judge_upload_lines(lines: DataFrame, schema: T.StructType = UPLOAD_RECORD_SC
         .when(F.size("_f") != n, F.lit("field_count"))
         .when(~values_ok, F.lit("bad_value"))
     )
-    status = (F.when(F.col("reason").isNotNull(), F.lit("quarantine"))
-              .when(is_header, F.lit("header")).otherwise(F.lit("valid")))
+    status = (F.when(is_header, F.lit("header"))
+              .when(F.col("reason").isNotNull(), F.lit("quarantine")).otherwise(F.lit("valid")))
     judged = staged.withColumn("reason", reason).withColumn("status", status)
     typed = [F.when(F.col("status") == "valid", F.col("_f")[i].cast(f.dataType)).alias(f.name)
              for i, f in enumerate(schema.fields)]

@@ -46,7 +46,7 @@ def test_parse_upload_lines(spark):
     assert bad == {
         ("f1", 6): "field_count", ("f1", 7): "field_count", ("f1", 8): "bad_value",
         ("f1", 9): "bad_value", ("f1", 10): "bad_value", ("f1", 11): "bad_value",
-        ("f1", 12): "bad_value", ("f1", 14): "bad_value", ("f2", 1): "header",
+        ("f1", 12): "bad_value", ("f1", 14): "bad_value",
     }
 
 

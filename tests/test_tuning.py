@@ -59,13 +59,11 @@ def test_evaluation_report_tables(spark, data):
 def test_winner_saved_and_unscored_reported(spark, data, caplog):
     import logging
 
-    from tabrisk.session import job_dir
     from tabrisk.sources.models import model_load
 
-    credit_model.tune_credit_model(spark, data, save_winner=True)
-    saved = model_load(job_dir(spark, "tuned_model", data))
-    model, best = credit_model.tuned_model(spark, data)
-    assert list(saved.stages[-1].coefficients) == list(model.stages[-1].coefficients)
+    best = credit_model.tune_credit_model(spark, data).where("is_best").first()
+    saved = model_load(credit_model.tuned_model_path(spark, data)).stages[-1]
+    assert (saved.getRegParam(), saved.getMaxIter()) == (best["reg_param"], best["max_iter"])
     with caplog.at_level(logging.INFO, logger="tabrisk.plans.credit_model"):
         scored = credit_model.score_new_applicants(spark, data)
     unscored = credit_model.unscored_request_count(spark, data)
