@@ -42,7 +42,7 @@ from tabrisk.operators.model import (
 from tabrisk.operators.tuning import cross_validate, param_grid, summarise_grid
 from tabrisk.plans.applicants import KEY, current_rows
 from tabrisk.session import job_dir, stored
-from tabrisk.sources.models import model_exists, model_load, model_save
+from tabrisk.sources.models import model_load, model_save, newest_version, save_version
 from tabrisk.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -78,11 +78,15 @@ def model_path(spark: SparkSession, data_dir: str) -> str:
     return job_dir(spark, "credit_model", data_dir)
 
 
-def trained_model(spark: SparkSession, data_dir: str, spec: ModelSpec = SPEC) -> PipelineModel:
-    """Fit on the training split; the reference setting's model replaces the saved one."""
-    model = fit_pipeline(training_rows(spark, data_dir), spec)
-    if spec == SPEC:
-        model_save(model, model_path(spark, data_dir), overwrite=True)
+def fitted_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The credit model fitted on the training split as it is now."""
+    return fit_pipeline(training_rows(spark, data_dir), SPEC)
+
+
+def trained_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """Fit the credit model and save it for the jobs that score."""
+    model = fitted_model(spark, data_dir)
+    save_version(spark, model, model_path(spark, data_dir))
     return model
 
 
@@ -97,10 +101,10 @@ def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
     It is fitted first only where none has been saved yet.
     """
-    path = model_path(spark, data_dir)
-    if not model_exists(spark, path):
+    folder = model_path(spark, data_dir)
+    if newest_version(spark, folder) is None:
         trained_model(spark, data_dir)
-    return model_load(path)
+    return model_load(newest_version(spark, folder))
 
 
 def score_holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,24 +165,24 @@ def model_reload_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_index_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = trained_model(spark, data_dir)
+    model = fitted_model(spark, data_dir)
     return category_code_table(spark, model, SPEC, training_rows(spark, data_dir))
 
 
 def feature_scale_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scale_factor_table(spark, trained_model(spark, data_dir), SPEC)
+    return scale_factor_table(spark, fitted_model(spark, data_dir), SPEC)
 
 
 def feature_vector_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current application with all numeric inputs present, as 8 ordered doubles."""
-    model = trained_model(spark, data_dir)
+    model = fitted_model(spark, data_dir)
     cur = current_rows(spark, data_dir, [KEY, *MODEL_INPUTS, "label"])
     return assembled_features(model, cur, keep=(KEY, "label")).select(KEY, "features", "label")
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled current applications scaled by the training deviations, with their split."""
-    model = trained_model(spark, data_dir)
+    model = fitted_model(spark, data_dir)
     rows = modelling_rows(spark, data_dir)
     out = assembled_features(model, rows, keep=(KEY, "is_train"), scaled=True)
     return out.select(KEY, F.when(F.col("is_train"), "train").otherwise("test").alias("split"),
@@ -195,7 +199,7 @@ def score_requests_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    indexer = trained_model(spark, data_dir).stages[0]
+    indexer = fitted_model(spark, data_dir).stages[0]
     req = score_requests_table(spark, data_dir).select("request_id", "employment_type", "age_group")
     coded = indexer.transform(req)
     return coded.select("request_id", "employment_type",

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
+#: Marks a version that is complete.
+SAVED = "_SAVED"
+
 
 def model_save(model: PipelineModel, path: str, overwrite: bool = False) -> str:
     """Persist every fitted stage under ``path``.
@@ -19,12 +24,24 @@ def model_save(model: PipelineModel, path: str, overwrite: bool = False) -> str:
     return path
 
 
-def model_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a whole model is saved under ``path``: its description and its last stage's data."""
+def save_version(spark: SparkSession, model: PipelineModel, folder: str) -> str:
+    """Save ``model`` as the newest version under ``folder``; returns its own path.
+
+    Readers keep the version they have, and see the new one once it is whole.
+    """
+    path = model_save(model, f"{folder}/{time.time_ns():020d}")
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs
+    whole = files.Path(path, SAVED)
+    whole.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(whole).close()
+    return path
+
+
+def newest_version(spark: SparkSession, folder: str) -> str | None:
+    """The path of the last model saved whole under ``folder``, if any."""
     files = spark.sparkContext._jvm.org.apache.hadoop.fs
-    folder = files.Path(path)
-    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return system.exists(files.Path(folder, "metadata/_SUCCESS")) and system.exists(files.Path(folder, "stages"))
+    whole = files.Path(folder, f"*/{SAVED}")
+    found = whole.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(whole)
+    return max((str(file.getPath().getParent().toString()) for file in found or ()), default=None)
 
 
 def model_load(path: str) -> PipelineModel:
