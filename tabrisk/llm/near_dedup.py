@@ -160,17 +160,57 @@ def _members(docs: DataFrame, posted: DataFrame) -> DataFrame:
     return sized.where("4 * common >= 3 * n")
 
 
-def _confirmed(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets are at least 75% alike."""
+def _overlaps(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the size of their sets' intersection and whether that makes a link."""
     def side(name: str) -> DataFrame:
-        return members.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("shingles").alias(f"set_{name}"))
+        return members.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"),
+                              F.col("shingles").alias(f"set_{name}"))
 
     both = F.size(F.array_intersect("set_a", "set_b"))
-    return (
-        pairs.join(side("a"), "a").join(side("b"), "b")
-        .where(100 * both >= 75 * (F.col("n_a") + F.col("n_b") - both))
-        .select("a", "b")
+    measured = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "n_b", both.alias("both"))
+    linked = F.col("both") * 100 >= 75 * (F.col("n_a") + F.col("n_b") - F.col("both"))
+    return measured.select("a", "b", "both", linked.alias("linked"))
+
+
+def _still_apart(posted: DataFrame, members: DataFrame, measured: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that can still be linked.
+
+    Every document has a hub, the typical document that most others were compared
+    with, so that the copies of one original have the same.  Two documents of one hub have in common what both share with the hub, and what they
+    share besides.  So either the first part can be enough, or they must share a
+    run that the hub lacks, and few copies have the same edit.
+    """
+    compared = measured.groupBy("b").agg(F.count("*").alias("spokes"))
+    nearest = measured.join(compared, "b").groupBy(F.col("a").alias("id")).agg(
+        F.max(F.struct("spokes", F.col("b").alias("hub"), "both")).alias("nearest"))
+    joined = connected_components(measured.where("linked").select("a", "b"))
+    placed = stored(
+        members.select("id", "n", "common").join(joined, "id", "left").join(nearest, "id", "left")
+        .select("id", "n", "common", F.coalesce("component", "id").alias("component"),
+                F.coalesce("nearest.hub", "id").alias("hub"), F.coalesce("nearest.both", "n").alias("inside")))
+
+    def meet(rows: DataFrame, met: list[str], possible: Column) -> DataFrame:
+        names = ["id", "n", "common", "component", "hub_id", "inside"]
+        left, right = (rows.select(*met, *[F.col(c).alias(f"{c}_{x}") for c in names]) for x in "ab")
+        pairs = left.join(right, met).where((F.col("component_a") < F.col("component_b")) & possible)
+        return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+
+    def can_link(common: str) -> Column:
+        return _can_link(F.col("n_a"), F.col("n_b"), F.col(f"{common}_a"), F.col(f"{common}_b"))
+
+    met = ["at", "value"]
+    grouped = posted.select("id", *met).join(placed, "id").withColumn("hub_id", F.col("hub"))
+    mixed = grouped.groupBy(*met).agg(F.min("component").alias("first"), F.max("component").alias("last"))
+    apart = stored(grouped.join(mixed.where("first < last").select(*met), met))
+    by_hub = F.when(F.col("hub_id_a") == F.col("hub_id_b"), can_link("inside")).otherwise(can_link("common"))
+
+    hubs = members.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
+    edits = (
+        members.select("id", "shingles").join(apart.drop(*met).distinct(), "id").join(hubs, "hub")
+        .withColumn("run", F.explode(F.array_except("shingles", "hub_shingles")))
+        .drop("shingles", "hub_shingles")
     )
+    return meet(apart, met, by_hub).union(meet(edits, ["hub", "run"], can_link("common"))).distinct()
 
 
 def near_duplicate_links(docs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -180,29 +220,18 @@ def near_duplicate_links(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """
     posted = stored(postings(signed))
     members = stored(_members(docs, posted))
-    sizes = members.select("id", "n", "common")
-    posted = stored(posted.join(sizes, "id"))
+    sized = stored(posted.join(members.select("id", "n", "common"), "id"))
     met = ["at", "value"]
 
     # Everyone under a value against the most typical document there: an original has more of
     # what its copies share, in its signature and in its whole set, than any edited copy.
-    typical = posted.groupBy(*met).agg(F.max(F.struct(
+    typical = sized.groupBy(*met).agg(F.max(F.struct(
         (F.col("weight") * F.col("common") / F.col("n")).alias("typical"), "id", "n", "common")).alias("hub"))
-    spokes = posted.join(typical, met).where(
+    spokes = sized.join(typical, met).where(
         (F.col("id") != F.col("hub.id")) & _can_link(F.col("n"), F.col("hub.n"), F.col("common"), F.col("hub.common")))
-    links = stored(_confirmed(spokes.select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct(), members))
-
-    # Those still apart under a value where they meet, against each other.
-    joined = connected_components(links)
-    grouped = posted.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = grouped.groupBy(*met).agg(F.min("component").alias("first"), F.max("component").alias("last"))
-    apart = stored(grouped.join(mixed.where("first < last").select(*met), met))
-    left, right = (apart.select(*met, F.col("id").alias(x), F.col("component").alias(f"in_{x}"),
-                                F.col("n").alias(f"n_{x}"), F.col("common").alias(f"common_{x}")) for x in "ab")
-    across = left.join(right, met).where(
-        (F.col("in_a") < F.col("in_b"))
-        & _can_link(F.col("n_a"), F.col("n_b"), F.col("common_a"), F.col("common_b")))
-    return links.union(_confirmed(across.select("a", "b").distinct(), members))
+    measured = stored(_overlaps(spokes.select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct(), members))
+    late = _overlaps(_still_apart(sized, members, measured), members)
+    return measured.union(late).where("linked").select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
