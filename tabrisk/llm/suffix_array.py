@@ -4,7 +4,12 @@ A suffix is *smaller* if it sorts before the one that starts a position
 later, else *larger*.  Only the leftmost smaller suffix of each run is sorted
 outright, by sorting the substrings between them and, where some are equal, by
 solving the much shorter string of their ranks the same way.  One pass up and one
-pass down then place all other suffixes.  All steps are linear.
+pass down then place all other suffixes.
+
+Over few letters the passes go bucket by bucket in NumPy: what one bucket holds
+places its neighbours all at once.  A run of one letter takes a step per
+letter, so texts should not be one long run.  The strings of ranks have many
+letters with few suffixes each, and go suffix by suffix.
 """
 
 from __future__ import annotations
@@ -12,81 +17,155 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
+
+#: Buckets are worth a step of their own from this many suffixes on average.
+_BULK = 64
+
+
+def _ranks_within(sorted_letters: np.ndarray) -> np.ndarray:
+    """0, 1, 2, ... within each run of equal letters."""
+    return np.arange(len(sorted_letters)) - np.searchsorted(sorted_letters, sorted_letters)
+
 
-def _induce(text: Sequence[int], smaller: list[bool], counts: list[int], leftmost: Sequence[int]) -> list[int]:
+def _induce_buckets(text: np.ndarray, smaller: np.ndarray, counts: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
     """Place all suffixes, given the leftmost smaller ones in order."""
+    n, letters = len(text), len(counts)
+    array = np.empty(n, np.int64)
+    stops = np.cumsum(counts)
+    heads = stops - counts
+    tails = stops.copy()
+
+    def place(found: np.ndarray, down: bool) -> None:
+        """Put the suffixes one position before ``found`` next in their buckets."""
+        before = found[found > 0] - 1
+        before = before[smaller[before] == down]
+        if len(before):
+            add(before, down)
+
+    def add(suffixes: np.ndarray, down: bool) -> None:
+        order = np.argsort(text[suffixes], kind="stable")
+        suffixes = suffixes[order]
+        firsts = text[suffixes]
+        if down:
+            array[tails[firsts] - 1 - _ranks_within(firsts)] = suffixes
+            tails[:] -= np.bincount(firsts, minlength=letters)
+        else:
+            array[heads[firsts] + _ranks_within(firsts)] = suffixes
+            heads[:] += np.bincount(firsts, minlength=letters)
+
+    used = np.flatnonzero(counts).tolist()
+    given = leftmost[np.argsort(text[leftmost], kind="stable")]
+    given_stops = np.cumsum(np.bincount(text[leftmost], minlength=letters))
+    # The last suffix is larger than the empty one behind it and comes first in its bucket.
+    add(np.array([n - 1]), False)
+    for letter in used:
+        done = stops[letter] - counts[letter]
+        while done < heads[letter]:
+            fresh = array[done:heads[letter]]
+            done = heads[letter]
+            place(fresh, False)
+        place(given[given_stops[letter - 1] if letter else 0:given_stops[letter]], False)
+    for letter in reversed(used):
+        done = stops[letter]
+        while done > tails[letter]:
+            fresh = array[tails[letter]:done][::-1]
+            done = tails[letter]
+            place(fresh, True)
+        place(array[stops[letter] - counts[letter]:heads[letter]][::-1], True)
+    return array
+
+
+def _induce_suffixes(text: np.ndarray, smaller: np.ndarray, counts: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
+    """The same, one suffix at a time."""
     n = len(text)
-    array = [-1] * n
+    text, smaller, counts = text.tolist(), smaller.tolist(), counts.tolist()
+    array = [0] * n  # nothing comes before suffix 0, so it marks a free place
     ends = list(accumulate(counts))
-    for i in reversed(leftmost):
+    for i in reversed(leftmost.tolist()):
         ends[text[i]] -= 1
         array[ends[text[i]]] = i
     heads = [0, *accumulate(counts)]
-    # The last suffix is larger than the empty one behind it and comes first in its bucket.
-    array_at = heads[text[n - 1]]
+    array[heads[text[n - 1]]] = n - 1
     heads[text[n - 1]] += 1
-    array[array_at] = n - 1
-    for at in range(n):
-        i = array[at] - 1
-        if i >= 0 and not smaller[i]:
-            array[heads[text[i]]] = i
-            heads[text[i]] += 1
+    for i in array:  # sees what the loop itself places further on
+        if i and not smaller[i - 1]:
+            letter = text[i - 1]
+            array[heads[letter]] = i - 1
+            heads[letter] += 1
     ends = list(accumulate(counts))
-    for at in range(n - 1, -1, -1):
-        i = array[at] - 1
-        if i >= 0 and smaller[i]:
-            ends[text[i]] -= 1
-            array[ends[text[i]]] = i
-    return array
+    for i in reversed(array):
+        if i and smaller[i - 1]:
+            letter = text[i - 1]
+            ends[letter] -= 1
+            array[ends[letter]] = i - 1
+    return np.array(array)
 
 
-def suffix_array(text: Sequence[int], letters: int = 256) -> list[int]:
+def _substring_ranks(text: np.ndarray, order: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Ranks of the substrings that start at ``order`` (sorted); equal ones share a rank.
+
+    ``size`` is by position, 0 for the last substring, which is like no other.
+    """
+    left, right = order[:-1], order[1:]
+    same = (size[left] == size[right]) & (size[left] > 0)
+    open_, at = np.flatnonzero(same), 0
+    while len(open_):
+        equal = text[left[open_] + at] == text[right[open_] + at]
+        same[open_[~equal]] = False
+        at += 1
+        open_ = open_[equal & (size[left[open_]] > at)]
+    return np.append(0, np.cumsum(~same))
+
+
+def suffix_array(text: Sequence[int], letters: int = 256) -> np.ndarray:
     """Start positions of all suffixes of ``text`` (values 0 .. letters-1) in sorted order."""
     n = len(text)
     if n < 2:
-        return list(range(n))
-    smaller = [False] * n
-    for i in range(n - 2, -1, -1):
-        smaller[i] = text[i] < text[i + 1] or (text[i] == text[i + 1] and smaller[i + 1])
-    counts = [0] * letters
-    for letter in text:
-        counts[letter] += 1
-    leftmost = [i for i in range(1, n) if smaller[i] and not smaller[i - 1]]
+        return np.arange(n)
+    text = np.array(memoryview(text) if isinstance(text, bytes) else text, np.uint16 if letters <= 1 << 16 else np.int64)
+    # A suffix compares with the next one as its first letter does with the next different one.
+    changes = np.append(np.flatnonzero(text[1:] != text[:-1]), n - 1)
+    rises = np.append(text[changes[:-1]] < text[changes[:-1] + 1], False)
+    smaller = np.repeat(rises, np.diff(changes, prepend=-1))
+    counts = np.bincount(text, minlength=letters)
+    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+    induce = _induce_buckets if n >= _BULK * np.count_nonzero(counts) else _induce_suffixes
     if len(leftmost) > 1:
-        stops = dict(zip(leftmost, [*leftmost[1:], n - 1]))
-        ranks, rank, last = {}, -1, None
-        for i in _induce(text, smaller, counts, leftmost):
-            if i in stops:
-                # Only the last substring can meet the end of the text, and it is then like no other.
-                part = (text[i:stops[i] + 1], stops[i] == n - 1)
-                rank += part != last
-                ranks[i], last = rank, part
-        if rank + 1 < len(leftmost):
-            order = suffix_array([ranks[i] for i in leftmost], rank + 1)
-            leftmost = [leftmost[i] for i in order]
-        else:
-            leftmost.sort(key=ranks.__getitem__)
-    return _induce(text, smaller, counts, leftmost)
+        size = np.full(n, -1)
+        size[leftmost] = np.append(np.diff(leftmost) + 1, 0)
+        order = induce(text, smaller, counts, leftmost)
+        order = order[size[order] >= 0]
+        ranks = _substring_ranks(text, order, size)
+        if ranks[-1] + 1 < len(order):
+            size[order] = ranks
+            order = leftmost[suffix_array(size[leftmost], int(ranks[-1]) + 1)]
+        leftmost = order
+    return induce(text, smaller, counts, leftmost)
 
 
-def common_prefixes(text: Sequence[int], array: Sequence[int]) -> list[int]:
+def common_prefixes(text: Sequence[int], array: Sequence[int]) -> np.ndarray:
     """By text position: how much each suffix shares with the one sorted before it.
 
-    In this permuted order a value is at least the one before less one, so
-    all comparisons together are linear.
+    Where a suffix and the one before it follow the same letter, the value is
+    that of the position before less one.  Only the others are compared letter by
+    letter, and together those are short.
     """
     n = len(text)
-    before = [-1] * n
-    for previous, i in zip(array, array[1:]):
-        before[i] = previous
-    shared, length = [0] * n, 0
-    for i, other in enumerate(before):
-        if other < 0:
-            length = 0
-            continue
-        limit = n - max(i, other)
-        while length < limit and text[i + length] == text[other + length]:
-            length += 1
-        shared[i] = length
-        length = max(0, length - 1)
-    return shared
+    text = np.array(memoryview(text) if isinstance(text, bytes) else text, np.int64)
+    array = np.asarray(array, np.int64)
+    before = np.full(n, -1)
+    before[array[1:]] = array[:-1]
+    follows = np.zeros(n, bool)
+    follows[1:] = (before[1:] > 0) & (text[:-1] == text[before[1:] - 1])
+    starts = np.flatnonzero(~follows)
+    shared = np.zeros(n, np.int64)
+    open_, at = starts[before[starts] >= 0], 0
+    while len(open_):
+        open_ = open_[np.maximum(open_, before[open_]) + at < n]
+        open_ = open_[text[open_ + at] == text[before[open_] + at]]
+        at += 1
+        shared[open_] = at
+    positions = np.arange(n)
+    last = np.maximum.accumulate(np.where(follows, 0, positions))
+    return shared[last] - (positions - last)

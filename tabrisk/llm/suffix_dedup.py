@@ -9,14 +9,17 @@ can repeat is sorted, in small shards:
    segment.
 2. Segments equal as a whole need no sorting: all but the first are removed.
 3. Where different segments share an anchor (a passage begins or ends there),
-   their first occurrences go to a shard.  Its suffix array puts equal
+   their first occurrences go to a shard.  Those that agree on too little
+   around the anchor are left out.  The suffix array of the rest puts equal
    windows next to each other, the common prefixes tell how far they agree, and all but
    the earliest are removed.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +33,14 @@ from tabrisk.session import stored
 
 LENGTH = 100
 GRAM = 32
-SHARD_BYTES = 1 << 18
+SHARD_BYTES = 1 << 20
 #: Up to this many documents' segment lists (some 100 MB) go to every executor; more are joined by a shuffle.
 MOST_BROADCAST = 200_000
 
+#: Around an anchor, the strings compared before sorting begin this far apart.
+_SIDE_STEP = (LENGTH - GRAM) // 4
+_CORE = LENGTH - _SIDE_STEP
+
 _POSITION_BITS = 20
 _BLOCK = 1 << (_POSITION_BITS - 1)
 _BYTES = np.random.default_rng(9).integers(0, 2**64, 256, np.uint64)
@@ -112,24 +119,62 @@ def _segment_rows(rows: DataFrame, kind: str) -> DataFrame:
     return rows.mapInArrow(read, f"segment long, id {kind}, start int, size int, again boolean")
 
 
+def may_repeat(pieces: list[tuple]) -> list[tuple]:
+    """The pieces (anchor, id, start, bytes) that can share a window with another one, without their anchor.
+
+    A window that two pieces share holds the anchor and, on its two sides
+    together, 68 more bytes.  Whatever the sides, it then also holds one of four
+    83-byte strings around the anchor, so a piece that shares none of them is left out.
+    """
+    if not pieces:
+        return []
+    sizes = np.fromiter((len(body) for *_, body in pieces), np.int64, len(pieces))
+    hashes = _gram_hashes(np.frombuffer(b"".join(body for *_, body in pieces), np.uint8)).view(np.int64)
+    wanted = np.repeat(np.fromiter((anchor for anchor, *_ in pieces), np.int64, len(pieces)), sizes)
+    starts = np.cumsum(sizes) - sizes
+    found = np.flatnonzero(hashes == wanted[:len(hashes)])
+    anchored = found[np.searchsorted(found, starts)] - starts  # the leftmost in each piece
+    strings = []
+    for (anchor, *_, body), at in zip(pieces, anchored.tolist()):
+        begins = [(left, at - left) for left in range(0, LENGTH - GRAM, _SIDE_STEP)]
+        strings.append([(anchor, left, body[begin:begin + _CORE]) for left, begin in begins
+                        if 0 <= begin <= len(body) - _CORE])
+    holders = Counter(chain.from_iterable(strings))
+    return [tuple(piece) for (_, *piece), mine in zip(pieces, strings) if any(holders[s] > 1 for s in mine)]
+
+
 def repeated_windows(pieces: list[tuple]) -> Iterator[tuple]:
-    """(id, start, size) of what repeats an earlier window, from pieces (id, start, bytes)."""
-    text, origins = [], []
-    for owner, start, body in pieces:
-        origins += [(owner, start + i) if i + LENGTH <= len(body) else None for i in range(len(body) + 1)]
-        text += [letter + 1 for letter in body]
-        text.append(0)
+    """(id, start, size) of all text in windows that repeat an earlier one, from pieces (id, start, bytes)."""
+    if not pieces:
+        return
+    bodies = [np.append(np.frombuffer(body, np.uint8).astype(np.int64) + 1, 0) for *_, body in pieces]
+    text = np.concatenate(bodies)
     array = suffix_array(text, 257)
-    shared = common_prefixes(text, array)
-    same: list[int] = []
-    for i in [*array, None]:
-        if i is None or not same or shared[i] < LENGTH:
-            if len(same) > 1:
-                first = min(origins[at] for at in same)
-                yield from ((*origins[at], LENGTH) for at in same if origins[at] != first)
-            same = []
-        if i is not None and origins[i]:
-            same.append(i)
+    # Neighbours in sorted order that agree on a whole window are in one run.
+    run = np.cumsum(common_prefixes(text, array)[array] < LENGTH)
+
+    ends = np.cumsum([len(body) for body in bodies]) - 1
+    piece = np.searchsorted(ends, array)
+    fits = array + LENGTH <= ends[piece]  # else the window would go on into the next piece
+    run, piece, at = run[fits], piece[fits], array[fits]
+    ids = sorted({owner for owner, *_ in pieces})
+    ranks = {owner: rank for rank, owner in enumerate(ids)}
+    owner = np.array([ranks[owner] for owner, *_ in pieces])[piece]
+    start = np.array([start + len(body) for _, start, body in pieces])[piece] - ends[piece] + at
+
+    order = np.lexsort((start, owner, run))
+    run, owner, start = run[order], owner[order], start[order]
+    earliest = np.searchsorted(run, run)
+    repeats = (owner != owner[earliest]) | (start != start[earliest])
+    owner, start = owner[repeats], start[repeats]
+    order = np.lexsort((start, owner))
+    owner, start = owner[order], start[order]
+    # Windows of one document that overlap or touch make one span.
+    breaks = np.flatnonzero((owner[1:] != owner[:-1]) | (start[1:] > start[:-1] + LENGTH)) + 1
+    firsts, lasts = np.append(0, breaks), np.append(breaks, len(start)) - 1
+    if len(start):
+        for rank, begin, last in zip(owner[firsts].tolist(), start[firsts].tolist(), start[lasts].tolist()):
+            yield ids[rank], begin, last - begin + LENGTH
 
 
 def _joined(spans: list[tuple]) -> list[tuple]:
@@ -147,7 +192,7 @@ def _sorted_shards(edges: DataFrame, kind: str) -> DataFrame:
     """Repeats among segments that share an anchor; ``edges`` has anchor, id, start and body."""
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result(pieces: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
-            spans = _joined(list(repeated_windows(pieces)))
+            spans = list(repeated_windows(may_repeat(pieces)))
             ids, starts, sizes = zip(*spans) if spans else ((), (), ())
             return pa.RecordBatch.from_arrays(
                 [pa.array(ids, id_type), pa.array(starts, pa.int32()), pa.array(sizes, pa.int32())],
@@ -156,12 +201,12 @@ def _sorted_shards(edges: DataFrame, kind: str) -> DataFrame:
         pieces, held, last, id_type = [], 0, None, None
         for batch in batches:
             id_type = batch.schema.field("id").type
-            for anchor, *piece in zip(*(column.to_pylist() for column in batch.columns)):
-                if held >= SHARD_BYTES and anchor != last:
+            for piece in zip(*(column.to_pylist() for column in batch.columns)):
+                if held >= SHARD_BYTES and piece[0] != last:
                     yield result(pieces, id_type)
                     pieces, held = [], 0
-                pieces.append(tuple(piece))
-                held, last = held + len(piece[2]), anchor
+                pieces.append(piece)
+                held, last = held + len(piece[3]), piece[0]
         if pieces:
             yield result(pieces, id_type)
 

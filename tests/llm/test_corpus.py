@@ -55,8 +55,9 @@ def texts():
 def test_suffix_arrays_match_sorting():
     rng = random.Random(1)
     for _ in range(500):
-        text = bytes(rng.randrange(rng.choice([1, 2, 4, 255]) + 1) for _ in range(rng.randrange(40)))
-        array = suffix_array(text)
+        letters, most = rng.choice([(1, 40), (2, 40), (5, 40), (256, 40), (1, 300), (3, 500)])
+        text = bytes(rng.randrange(letters) for _ in range(rng.randrange(most)))
+        array = suffix_array(text).tolist()
         assert array == sorted(range(len(text)), key=lambda i: text[i:])
         shared = common_prefixes(text, array)
         for a, b in zip(array, array[1:]):
