@@ -55,17 +55,26 @@ def binned_auc(scored: DataFrame, group_cols: Sequence[str], score: Column | str
                buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """AUC from a ROC curve with at most ``num_bins`` thresholds per group.
 
-    Distinct scores, in descending order, are grouped into runs of
-    ``ceil(distinct / num_bins)`` consecutive scores; each run becomes one
-    tied block.  With ``num_bins`` or fewer distinct scores this is exact.
+    With ``num_bins`` or fewer distinct scores this is exact.  Otherwise the
+    scores, in descending order, are cut where their mean share of both
+    classes passes a multiple of ``2 / num_bins``; each run between two cuts
+    becomes one tied block, and a score that lies across a cut has its own.
+    The result is then at most ``1 / num_bins`` off, however rows are spread.
     """
     groups = list(group_cols)
     counts = class_counts(scored, groups, score, label_col).withColumn("_one", F.lit(1.0))
-    ranked = running_totals(counts, groups, "score", ["_one"], descending=True, buckets=buckets)
-    sizes = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("_distinct"))
+    ranked = running_totals(counts, groups, "score", ["_one", "pos", "neg"], descending=True, buckets=buckets)
+    sizes = counts.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("_distinct"), F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
     ranked = _join_on(ranked, sizes, groups)
-    run = F.ceil(F.col("_distinct") / F.lit(float(num_bins)))
-    block = F.floor((F.col("cum__one") - 1) / run)
+
+    def cuts_passed(pos: Column, neg: Column) -> Column:
+        share = F.try_divide(pos, F.col("_P")) + F.try_divide(neg, F.col("_N"))
+        return F.coalesce(F.floor(share / 2 * F.lit(num_bins / 2)), F.lit(0))
+
+    before = cuts_passed(F.col("cum_pos") - F.col("pos"), F.col("cum_neg") - F.col("neg"))
+    across = (before < cuts_passed(F.col("cum_pos"), F.col("cum_neg"))).cast("int")
+    block = F.when(F.col("_distinct") <= num_bins, F.col("cum__one").cast("bigint")).otherwise(2 * before + across)
     blocks = (
         ranked.withColumn("_block", block)
         .groupBy(*groups, "_block")

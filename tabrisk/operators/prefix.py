@@ -2,22 +2,20 @@
 
 ``Window.partitionBy(group).orderBy(score)`` sends a whole group to one
 task.  Ranking metrics need running totals over every distinct score of
-a group, which can be as many as the rows, so this module splits each
-group into range buckets first:
-
-1. Approximate quantiles of the order column give, per group, a sorted
-   array of bucket edges (groups x buckets values; small).
-2. Each row's bucket is the number of edges below its value, so equal
-   values always share a bucket and buckets follow the order.
-3. Per-bucket totals (groups x buckets rows) give each bucket the sum of
-   everything ahead of it.
-4. A window over (group, bucket) adds the running total inside the
+a group, which can be as many as the rows, so this module splits the
+rows into range buckets first:
+
+1. Range partitioning by group and order column deals the rows into
+   buckets that follow the order; a large group spreads over several, and
+   small ones share.  The rows are stored with their bucket.
+2. Totals per group and bucket (at most groups + buckets rows) give each
+   bucket the sum of everything ahead of it.
+3. A window over (group, bucket) adds the running total inside the
    bucket to that offset.
 
-The bucket count follows the data: at most about a million distinct
-values per bucket in the largest group, and enough buckets to use every
-core once a group is large; a small group is a single bucket and needs
-no quantiles.  Bucket edges only change how work is balanced,
+The bucket count follows the data: about a million rows per bucket at
+most, and enough buckets to use every core once the table is large; a
+small table is a single bucket.  Bucket edges only change how work is balanced,
 never the result.  The small per-bucket tables are joined back with an
 ordinary join, so adaptive execution broadcasts them only when their
 measured size allows.
@@ -30,13 +28,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabrisk.session import shared_dir
+from tabrisk.session import stored
 
 DEFAULT_BUCKETS = None
-MAX_BUCKETS = 4096
 ROWS_PER_BUCKET = 1_000_000
 MIN_ROWS_TO_SPLIT = 100_000
-DEFAULT_ACCURACY = 20_000
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -56,49 +52,33 @@ def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
 
 
-def bucket_count(df: DataFrame, group_cols: Sequence[str],
-                 rows_per_bucket: int | None = None, max_buckets: int = MAX_BUCKETS) -> int:
-    """Buckets for the largest group: at most ``rows_per_bucket`` rows (default
-    ``ROWS_PER_BUCKET``) each, since a bucket is sorted within one task, and, once
-    the group has ``MIN_ROWS_TO_SPLIT`` rows per bucket to spare, enough buckets to
-    keep every core of the cluster busy."""
-    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
-    groups = list(group_cols)
-    sizes = df.groupBy(*groups).count() if groups else df.agg(F.count(F.lit(1)).alias("count"))
-    largest = sizes.agg(F.max("count")).first()[0] or 0
-    needed = -(-largest // rows_per_bucket)
+def bucket_count(df: DataFrame) -> int:
+    """Buckets of about ``ROWS_PER_BUCKET`` rows at most, since a bucket is sorted
+    within one task, and, once there are ``MIN_ROWS_TO_SPLIT`` rows per bucket to
+    spare, enough of them to keep every core of the cluster busy."""
+    rows = df.count()
     cores = df.sparkSession.sparkContext.defaultParallelism
-    useful = min(2 * cores, largest // MIN_ROWS_TO_SPLIT)
-    return int(max(1, min(max_buckets, max(needed, useful))))
+    return max(1, -(-rows // ROWS_PER_BUCKET), min(2 * cores, rows // MIN_ROWS_TO_SPLIT))
 
 
 def with_range_bucket(df: DataFrame, group_cols: Sequence[str], order_col: str,
-                      buckets: int | None = DEFAULT_BUCKETS, accuracy: int = DEFAULT_ACCURACY,
-                      bucket_col: str = "_bucket") -> DataFrame:
-    """Add ``bucket_col``: 0 .. buckets-1, ascending with ``order_col`` inside each group.
+                      buckets: int | None = DEFAULT_BUCKETS, bucket_col: str = "_bucket") -> DataFrame:
+    """Add ``bucket_col``, which ascends with ``order_col`` inside each group.
 
-    With ``buckets`` None the count is sized from the data; one bucket needs
-    no quantiles at all.
+    With ``buckets`` None the count is sized from the data; a single bucket
+    needs no shuffle.
     """
-    groups = list(group_cols)
     if buckets is None:
-        buckets = bucket_count(df, groups)
+        buckets = bucket_count(df)
     if buckets <= 1:
         return df.withColumn(bucket_col, F.lit(0))
-    fractions = [i / buckets for i in range(1, buckets)]
-    value = F.col(order_col).cast("double")
-    edges = df.groupBy(*groups).agg(
-        F.percentile_approx(value, fractions, accuracy).alias("_edges")
-    )
-    joined = _join_on(df, edges, groups)
-    bucket = F.size(F.filter(F.col("_edges"), lambda e: e < F.col(order_col).cast("double")))
-    return joined.withColumn(bucket_col, bucket).drop("_edges")
+    ranged = df.repartitionByRange(buckets, *group_cols, order_col)
+    return stored(ranged.withColumn(bucket_col, F.spark_partition_id()))
 
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
                    value_cols: Sequence[str], descending: bool = True,
-                   with_next: bool = False, buckets: int | None = DEFAULT_BUCKETS,
-                   accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                   with_next: bool = False, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over this row and all rows ahead of it.
 
     Rows must be unique per (group, order value).  "Ahead" means a larger
@@ -109,7 +89,7 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
     groups = list(group_cols)
     values = list(value_cols)
     b = "_bucket"
-    bucketed = with_range_bucket(df, groups, order_col, buckets, accuracy, b)
+    bucketed = with_range_bucket(df, groups, order_col, buckets, b)
 
     bucket_order = F.col(b).desc() if descending else F.col(b).asc()
     row_order = F.col(order_col).desc() if descending else F.col(order_col).asc()
@@ -168,7 +148,4 @@ def class_counts(scored: DataFrame, group_cols: Sequence[str], score: Column | s
             F.count_if(F.col("_label") == 0).cast("double").alias("neg"),
         )
     )
-    if materialize:
-        shared_dir(counts.sparkSession)
-        counts = counts.checkpoint(eager=True)
-    return counts
+    return stored(counts) if materialize else counts

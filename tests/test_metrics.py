@@ -117,6 +117,18 @@ def test_binned_auc_exact_with_few_scores_and_close_otherwise(spark):
         exact_auc(coarse, [], "p").first()["auc"], abs=1e-12)
 
 
+def test_binned_auc_stays_close_when_few_scores_hold_most_rows(spark):
+    """Most rows sit on 20 neighbouring scores among 20,000."""
+    rng = random.Random(5)
+    rows = [(i % 2, i / 20_000) for i in range(20_000)]
+    for _ in range(60_000):
+        at = rng.randrange(20)
+        rows.append((int(rng.random() < at / 20), (10_000 + at) / 20_000))
+    df = spark.createDataFrame(rows, "label int, p double")
+    exact = exact_auc(df, [], "p").first()["auc"]
+    assert binned_auc(df, [], "p").first()["auc"] == pytest.approx(exact, abs=1e-3)
+
+
 def test_histogram_matches_numpy(spark):
     rng = np.random.default_rng(11)
     values = list(rng.beta(2, 5, 1000)) + [0.0, 1.0]
