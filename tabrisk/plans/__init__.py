@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job by name."""
-    from tabrisk.plans import applicants, credit_model, decisions, streams, uploads
+    from tabrisk.plans import applicants, audits, cleaning, credit_model, decisions, streams, uploads
 
     return {
         "applicant_table_shape": applicants.applicant_table_shape,
@@ -85,4 +85,12 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "streaming_decision_monitor": streams.streaming_decision_monitor,
         "streaming_intake_counts": streams.streaming_intake_counts,
         "stream_score_requests": streams.stream_score_requests,
+        "approval_fairness_by_age": audits.approval_fairness_by_age,
+        "model_replacement_impact": audits.model_replacement_impact,
+        "score_request_outcomes": audits.score_request_outcomes,
+        "decline_reasons": audits.decline_reasons,
+        "feature_information_value": audits.feature_information_value,
+        "walk_forward_validation": audits.walk_forward_validation,
+        "clean_applicant_table": cleaning.clean_applicant_table,
+        "stream_outcome_matching": streams.stream_outcome_matching,
     }

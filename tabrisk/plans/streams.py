@@ -8,17 +8,21 @@ starting over.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabrisk.columns import APPLICANT_COLUMNS
 from tabrisk.plans.credit_model import saved_model
 from tabrisk.session import job_dir
 from tabrisk.sources.tables import read_table, table_path
 from tabrisk.streaming.jobs import (
+    MATCHED_SCHEMA,
     current_table_stream,
     decision_monitor_stream,
     intake_counts_stream,
+    outcome_matching_stream,
     request_scoring_stream,
 )
+from tabrisk.streaming.upserts import read_upserted
 
 
 def _schema(spark: SparkSession, data_dir: str, name: str):
@@ -70,10 +74,24 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application feed upserted into a current table by a checkpointed stream."""
-    base = job_dir(spark, "current_applications", data_dir)
+    base = job_dir(spark, "application_upserts", data_dir)
     folder, glob = _source(spark, data_dir, "applications")
-    q = current_table_stream(spark, folder, _schema(spark, data_dir, "applications"),
-                             "application_id", "received_at",
-                             f"{base}/table", f"{base}/checkpoint", file_glob=glob)
-    q.awaitTermination()
-    return spark.read.parquet(f"{base}/table").select(*APPLICANT_COLUMNS)
+    schema = _schema(spark, data_dir, "applications")
+    current_table_stream(spark, folder, schema, "application_id", "received_at",
+                         f"{base}/table", f"{base}/checkpoint", file_glob=glob).awaitTermination()
+    return read_upserted(spark, f"{base}/table", schema).select(*APPLICANT_COLUMNS)
+
+
+def stream_outcome_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged decisions with the outcome of their application, matched as both feeds arrive."""
+    base = job_dir(spark, "outcome_matching", data_dir)
+    feeds = [(_source(spark, data_dir, name), _schema(spark, data_dir, name)) for name in ("decisions", "applications")]
+    outcome_matching_stream(spark, *feeds[0], *feeds[1], f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return matched_decisions(read_upserted(spark, f"{base}/table", MATCHED_SCHEMA))
+
+
+def matched_decisions(table: DataFrame) -> DataFrame:
+    """The decisions of an outcome-matching table whose outcome is known."""
+    known = table.where(F.col("decision_id").isNotNull() & F.col("label").isNotNull())
+    return known.select("decision_id", "model_version", "decided_at", "prediction", "label",
+                        (F.col("prediction") == F.col("label")).alias("correct"))

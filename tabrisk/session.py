@@ -38,6 +38,14 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def newest_whole(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
+    """The last subfolder of ``folder``, by name, in which ``marker`` says that it is whole."""
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs
+    marked = files.Path(folder, f"*/{marker}")
+    found = marked.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marked)
+    return max((str(file.getPath().getParent().toString()) for file in found or ()), default=None)
+
+
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """One job's folder for one input folder, the same in every application."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]

@@ -7,6 +7,8 @@ import time
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
+from tabrisk.session import newest_whole
+
 #: Marks a version that is complete.
 SAVED = "_SAVED"
 
@@ -38,10 +40,7 @@ def save_version(spark: SparkSession, model: PipelineModel, folder: str) -> str:
 
 def newest_version(spark: SparkSession, folder: str) -> str | None:
     """The path of the last model saved whole under ``folder``, if any."""
-    files = spark.sparkContext._jvm.org.apache.hadoop.fs
-    whole = files.Path(folder, f"*/{SAVED}")
-    found = whole.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(whole)
-    return max((str(file.getPath().getParent().toString()) for file in found or ()), default=None)
+    return newest_whole(spark, folder, SAVED)
 
 
 def model_load(path: str) -> PipelineModel:

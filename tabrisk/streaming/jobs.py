@@ -7,15 +7,16 @@ that tolerates a replayed micro-batch:
 - small aggregate tables are written whole each trigger (complete
   output mode, overwrite), so a replay rewrites the same table;
 - row outputs use the file sink, whose commit log makes appends
-  exactly-once.
+  exactly-once;
+- upserted tables merge each batch into the buckets it touches, and
+  merging a batch again changes nothing.
 
 Stopping a job at any point and starting it again with the same
 checkpoint resumes from the last committed batch: nothing is lost and
 nothing is counted twice.  A table rewritten by a trigger that is cut
 short is rewritten whole again when that batch is replayed.  Output
 tables belong to their job: a job rewrites or appends to its own table
-and to nothing else.  Large keyed state (seen ids, current rows) belongs
-in the RocksDB state store, which these jobs select.
+and to nothing else.  Large keyed state (seen ids) belongs in the RocksDB state store, which these jobs select.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabrisk.functions.derive import utc_day
 from tabrisk.operators.model import score
+from tabrisk.streaming.upserts import merge_batch
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LATE_AFTER_MICROS = 24 * 3600 * 1_000_000
@@ -142,18 +144,57 @@ def request_scoring_stream(spark: SparkSession, source: str, schema: T.StructTyp
 def current_table_stream(spark: SparkSession, source: str, schema: T.StructType,
                          key: str, version_col: str, table: str, checkpoint: str,
                          once: bool = True, files_per_trigger: int | None = None,
-                            file_glob: str = "*.parquet") -> StreamingQuery:
+                         file_glob: str = "*.parquet") -> StreamingQuery:
     """Upsert a versioned feed into a current table: the latest version per key wins.
 
-    The state store holds the current row of every key; each trigger
-    writes the whole current table, so the table after any batch equals
-    the latest-version reduction of every row received so far, and a
-    replayed batch rewrites the same table.
+    Each trigger merges its rows into the buckets they belong to, so the
+    table after any batch equals the latest-version reduction of every row
+    received so far.  Read it with ``read_upserted``.
     """
-    _state_store(spark)
     feed = read_stream(spark, source, schema, files_per_trigger, file_glob)
-    cols = [f.name for f in schema.fields]
-    latest = feed.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(version_col)).alias("_latest"))
-    current = latest.select(*[F.col(f"_latest.{c}").alias(c) for c in cols])
-    return _start(current, "complete", checkpoint, once, sink=_overwrite_sink(table))
+    return _start(feed, "append", checkpoint, once,
+                  sink=lambda batch, _: merge_batch(batch, table, [key], version_col))
+
+
+#: What the outcome matching keeps: logged decisions, and per application one
+#: row without decision that holds its latest version.
+MATCHED_SCHEMA = T.StructType([
+    T.StructField("application_id", T.LongType()),
+    T.StructField("decision_id", T.LongType()),
+    T.StructField("model_version", T.StringType()),
+    T.StructField("decided_at", T.TimestampType()),
+    T.StructField("prediction", T.DoubleType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("label", T.IntegerType()),
+])
+
+
+def _with_outcomes(rows: DataFrame) -> DataFrame:
+    """Give every decision the label of its application's latest version."""
+    columns = [f.name for f in MATCHED_SCHEMA.fields]
+    versions = rows.where("decision_id is null")
+    outcomes = versions.select("application_id", "label")
+    decided = rows.where("decision_id is not null").drop("label").join(outcomes, "application_id", "left")
+    return versions.select(*columns).union(decided.select(*columns))
+
+
+def outcome_matching_stream(spark: SparkSession, decisions: tuple[str, str], decision_schema: T.StructType,
+                            applications: tuple[str, str], application_schema: T.StructType,
+                            table: str, checkpoint: str, once: bool = True,
+                            files_per_trigger: int | None = None) -> StreamingQuery:
+    """Match logged decisions with the outcomes of their applications as both arrive.
+
+    ``decisions`` and ``applications`` are (folder, file glob).  Both feeds go
+    into one table bucketed by application, so either may come first, however
+    much later the other is, and a corrected outcome reaches the decisions
+    already there.  Rows with a decision and a label are the matched ones.
+    """
+    def feed(source: tuple[str, str], schema: T.StructType) -> DataFrame:
+        return read_stream(spark, source[0], schema, files_per_trigger, source[1])
+
+    logged = feed(decisions, decision_schema).select(
+        "application_id", "decision_id", "model_version", "decided_at", "prediction")
+    versions = feed(applications, application_schema).select("application_id", "received_at", "label")
+    both = logged.unionByName(versions, allowMissingColumns=True).select(*[f.name for f in MATCHED_SCHEMA.fields])
+    return _start(both, "append", checkpoint, once, sink=lambda batch, _: merge_batch(
+        batch, table, ["application_id", "decision_id"], "received_at", _with_outcomes))

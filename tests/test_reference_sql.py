@@ -6,6 +6,9 @@ import pytest
 from tabrisk.plans import (
     applicants,
     applicants_sql,
+    audits,
+    audits_sql,
+    cleaning,
     credit_model,
     credit_model_sql,
     decisions,
@@ -17,7 +20,12 @@ from tests.conftest import assert_rows_close
 TABLES = ("applications", "decisions", "brokers", "score_requests")
 
 CASES = {
-    "current_applications": (applicants.current_applications_batch, applicants_sql.CURRENT_APPLICATIONS),
+    "current_applications": (streams.current_applications, applicants_sql.CURRENT_APPLICATIONS),
+    "current_applications_batch": (applicants.current_applications_batch, applicants_sql.CURRENT_APPLICATIONS),
+    "approval_fairness_by_age": (audits.approval_fairness_by_age, audits_sql.APPROVAL_FAIRNESS_BY_AGE),
+    "feature_information_value": (audits.feature_information_value, audits_sql.FEATURE_INFORMATION_VALUE),
+    "clean_applicant_table": (cleaning.clean_applicant_table, audits_sql.CLEAN_APPLICANT_TABLE),
+    "stream_outcome_matching": (streams.stream_outcome_matching, audits_sql.MATCHED_OUTCOMES),
     "applicant_label_distribution": (applicants.applicant_label_distribution,
                                      applicants_sql.APPLICANT_LABEL_DISTRIBUTION),
     "applicant_numeric_summary": (applicants.applicant_numeric_summary,

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from tabrisk.operators.model import ModelSpec, fit_pipeline, score
 from tabrisk.operators.versions import latest_versions
-from tabrisk.plans import applicants, decisions, uploads
+from tabrisk.plans import applicants, decisions, streams, uploads
 from tabrisk.streaming.jobs import (
+    MATCHED_SCHEMA,
     current_table_stream,
     decision_monitor_stream,
     intake_counts_stream,
+    outcome_matching_stream,
     request_scoring_stream,
 )
+from tabrisk.streaming.upserts import merge_batch, read_upserted
 from tests.conftest import assert_rows_close
 
 
@@ -85,7 +88,7 @@ def test_current_table_restarts(spark, data_root, scratch):
         current_table_stream(spark, source, feed.schema, "application_id", "received_at",
                              out, ckpt).awaitTermination()
         seen = spark.read.parquet(source)
-        got = spark.read.parquet(out)
+        got = read_upserted(spark, out, feed.schema)
         want = latest_versions(seen, "application_id", "received_at")
         assert got.count() == want.count()
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -115,3 +118,47 @@ def test_csv_round_trip_on_odd_rows(spark, data_root):
     assert back.schema == original.schema
     assert back.count() == original.count()
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_merge_rewrites_touched_buckets_only(spark, scratch):
+    schema = "id long, version int, value string"
+    table = f"{scratch}/upserts"
+
+    def merge(*rows):
+        merge_batch(spark.createDataFrame(list(rows), schema), table, ["id"], "version", buckets=8)
+        kept = read_upserted(spark, table, spark.createDataFrame([], schema).schema)
+        return {tuple(r) for r in kept.collect()}, set(kept.inputFiles())
+
+    first = [(i, 1, "a") for i in range(100)]
+    rows, files = merge(*first)
+    assert rows == set(first)
+    rows, after = merge((7, 2, "b"), (8, 0, "late"))
+    assert rows == {r for r in first if r[0] != 7} | {(7, 2, "b")}
+    assert 0 < len(files - after) <= 2
+    assert merge((7, 2, "b"), (8, 0, "late"))[0] == rows
+
+
+def test_outcomes_reach_decisions_in_any_order(spark, data_root, scratch):
+    data = f"{data_root}/odd"
+    log, feed = decisions.decision_log(spark, data), applicants.application_feed(spark, data)
+    decided, staged_log = _feed(scratch, "match_dec", log, 2, "decision_id")
+    applied, staged_feed = _feed(scratch, "match_app", feed, 2, "received_at")
+    out, ckpt = f"{scratch}/matched", f"{scratch}/matched_ckpt"
+
+    def run():
+        outcome_matching_stream(spark, (decided, "*.parquet"), log.schema, (applied, "*.parquet"), feed.schema,
+                                out, ckpt).awaitTermination()
+
+    # The later outcomes come first, then decisions, then the earlier versions.
+    for part, source in ((staged_feed[1], applied), (staged_log[0], decided), (staged_feed[0], applied),
+                         (staged_log[1], decided)):
+        _release(spark, part, source)
+        if source == applied and part == staged_feed[1]:
+            spark.read.parquet(staged_log[0]).limit(0).coalesce(1).write.mode("append").parquet(decided)
+        run()
+    got = streams.matched_decisions(read_upserted(spark, out, MATCHED_SCHEMA))
+    current = latest_versions(feed, "application_id", "received_at", ["application_id", "label"])
+    want = log.drop("label").distinct().join(current.where("label is not null"), "application_id").select(
+        "decision_id", "model_version", "decided_at", "prediction", "label",
+        (F.col("prediction") == F.col("label")).alias("correct"))
+    assert_rows_close(got.collect(), want.collect())
