@@ -173,7 +173,8 @@ def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         finally:
             train.unpersist()
         scored = score(model, tests.where(F.col("quarter") == F.lit(quarter)), keep=("quarter", "label"))
-        return scored.withColumn("train_rows", F.lit(used["n"]).cast("long"))
+        # Stored while its model is at hand, so the ranking below reads scores only.
+        return stored(scored.withColumn("train_rows", F.lit(used["n"]).cast("long")))
 
     quarters = [r[0] for r in tests.select("quarter").distinct().collect()]
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
