@@ -112,7 +112,7 @@ def _entry(section: str, column: str, statistic: str, value: Column) -> Column:
 def profile_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """One long table: shape, numeric summaries, missing counts and label counts.
 
-    All sections come from one aggregation pass over current applications.
+    Label counts take a pass of their own over current applications.
     """
     cols = [KEY, *NUMERIC_FEATURES, "label"]
     cur = current_rows(spark, data_dir, cols)
