@@ -13,6 +13,8 @@ the corpus, and wastes at most about one sequence.
 from __future__ import annotations
 
 import base64
+import json
+import os
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -29,18 +31,35 @@ SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|
 
 PIECES_PER_GROUP = 50_000
 
-_encoders: dict[int, object] = {}
+_encoders: dict[tuple, object] = {}
 
 
-def _encoder(ranks: bytes):
+def added_tokens(vocabulary: str) -> dict[str, int]:
+    """Markers such as an end-of-text sign, which have one id wherever they stand in a text.
+
+    A rank file cannot hold them.  They are in the tokenizer definition beside
+    it, of the same name but ending in ``.json``; without one there are none.
+    """
+    definition = os.path.splitext(vocabulary)[0] + ".json"
+    if not os.path.exists(definition):
+        return {}
+    with open(definition, encoding="utf-8") as file:
+        tokens = json.load(file).get("added_tokens") or []
+    for token in tokens:
+        if token.get("single_word") or token.get("lstrip") or token.get("rstrip"):
+            raise ValueError(f"{definition}: {token['content']!r} depends on the text around it, which is not supported")
+    return {token["content"]: token["id"] for token in tokens}
+
+
+def _encoder(ranks: bytes, added: dict[str, int]):
     """One encoder per Python worker and vocabulary; building it takes a moment."""
-    key = zlib.crc32(ranks)
+    key = (zlib.crc32(ranks), *added.items())
     if key not in _encoders:
         import tiktoken
 
         pairs = (line.split() for line in ranks.splitlines() if line)
         _encoders[key] = tiktoken.Encoding(
-            "corpus", pat_str=SPLIT, special_tokens={},
+            "corpus", pat_str=SPLIT, special_tokens=added,
             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
     return _encoders[key]
 
@@ -56,22 +75,23 @@ def tokenise(docs: DataFrame, vocabulary: str, limit: int, end_id: int = 0,
     """Cut each document into pieces of at most ``limit`` token ids.
 
     ``vocabulary`` is the path, on the driver, of a byte-pair rank file
-    (under 1 MB; it is sent to every executor).  A document is its text's ids
-    followed by ``end_id``; a NULL or empty text is that one id.  Returns the
-    key, ``piece``, ``start``, ``length``, ``ids_crc32`` and, on request,
-    the ``ids``.
+    (under 1 MB; it is sent to every executor), which ``added_tokens`` complete.
+    A document is its text's ids followed by ``end_id``; a NULL or empty text is
+    that one id.  Returns the key, ``piece``, ``start``, ``length``,
+    ``ids_crc32`` and, on request, the ``ids``.
     """
     with open(vocabulary, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    added = added_tokens(vocabulary)
     key_type = docs.schema[key].dataType.simpleString()
     schema = f"`{key}` {key_type}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(ranks.value).encode_ordinary
+        encoder = _encoder(ranks.value, added)
         for batch in batches:
             at, rows = [], []
             for i, body in enumerate(batch.column(1)):
-                ids = np.array([*encode(body.as_py() or ""), end_id], dtype="<u4")
+                ids = np.array([*encoder.encode(body.as_py() or "", allowed_special="all"), end_id], dtype="<u4")
                 starts = cut_points(len(ids), limit)
                 for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                     own = ids[start:stop]

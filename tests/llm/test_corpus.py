@@ -167,6 +167,8 @@ def test_packed_ids_round_trip(spark, texts):
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     found: dict[int, list] = {}
+    # Made-up texts with the vocabulary's end-of-text marker, which is one id.
+    texts = [*texts, "one <|endoftext|> two", "<|endoftext|><|endoftext|>\n", "<|endoftext| >", "a  <|endoftext|>  b" * 40]
     docs = _docs(spark, texts)
     for r in packing.tokenise(docs, f"{folder}/byte_bpe_50k.tiktoken", 64, with_ids=True).collect():
         found.setdefault(r.doc_id, []).append((r.piece, r.ids))
