@@ -194,6 +194,22 @@ def test_fingerprints_and_search(spark, texts):
     assert {(r["query"], r.fingerprint) for r in simhash.find_within(prints, prints, 20).collect()} == expected
 
 
+def test_near_search_finds_what_comparing_all_finds(spark):
+    """Made-up fingerprints, each with copies that differ as those of texts 75% alike do."""
+    rng = random.Random(6)
+    values = [rng.getrandbits(128) for _ in range(300)]
+    copies = [v ^ sum((rng.random() < 0.172) << bit for bit in range(128)) for v in values for _ in range(5)]
+
+    def table(numbers):
+        return spark.createDataFrame([(f"{n:032X}",) for n in numbers], "fingerprint string")
+
+    expected = {(f"{a:032X}", f"{b:032X}", d) for a in values for b in copies + values
+                if (d := (a ^ b).bit_count()) <= simhash.NEAR_BITS}
+    found = [tuple(r) for r in simhash.find_near(table(values), table(copies + values)).collect()]
+    assert len(found) == len(set(found)) and set(found) <= expected
+    assert len(found) >= 0.97 * len(expected) and len(expected) > 0.95 * (len(copies) + len(values))
+
+
 def test_url_rules(spark):
     rules = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "a.net", "/en/")]
     urls = {"http://A.net/en/x?q": ("a.net", "/en/x", "a.net/en/", "allow"), "x://b.a.net/fr": ("b.a.net", "/fr", "net/", "block"),
