@@ -5,11 +5,12 @@ alike (Jaccard), and a group is everything that links connect.
 
 1. Each set becomes a signature of 40 minima; two sets agree on a
    coordinate with a chance equal to their likeness.
-2. Documents are posted under their coordinate-value pairs.  A pair of
-   documents counts when it agrees on 18 of 40 coordinates, which a linked pair
-   misses about once in 200,000 times.  Such a pair must meet under one
-   of the rarest values of both (all but 17 of those that anyone shares), so only
-   those are posted, and what many documents have in common is skipped.
+2. Documents are posted under their coordinate-value pairs.  Two that agree on
+   18 of 40 coordinates must meet under one of the rarest values of both (all
+   but 17 of those that anyone shares), so only those are posted, and what many
+   documents have in common is skipped.  A pair exactly 75% alike agrees on
+   fewer about once in 81,000 times.  Agreements are not counted pair by pair:
+   every pair that meets goes on, and the sets themselves decide.
 3. Under each value, every document is compared with the most typical one
    there, not with all others.  That joins a group of thousands of copies in
    as many comparisons.  Only documents that are still apart are then
