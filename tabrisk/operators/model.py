@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabrisk.columns import CATEGORICAL_FEATURES, CATEGORY_CODE_COLUMNS, NUMERIC_FEATURES
+from tabrisk.sources.models import reloaded
 
 
 @dataclass(frozen=True)
@@ -72,9 +73,20 @@ def build_pipeline(spec: ModelSpec) -> Pipeline:
     return Pipeline(stages=[*feature_stages(spec), classifier(spec)])
 
 
+def fit_features(train: DataFrame, spec: ModelSpec) -> PipelineModel:
+    """Codes, assembly and scaling fitted on ``train`` only, without a classifier."""
+    return Pipeline(stages=feature_stages(spec)).fit(train)
+
+
 def fit_pipeline(train: DataFrame, spec: ModelSpec) -> PipelineModel:
-    """Fit codes, scaling and the classifier on ``train`` only."""
-    return build_pipeline(spec).fit(train)
+    """Fit codes, scaling and the classifier on ``train`` only.
+
+    A classifier fresh from its fit keeps a summary that refers to the
+    session, and so to anything else the caller has attached to the session,
+    serialisable or not.  Saved and loaded back it holds its numbers alone.
+    """
+    model = build_pipeline(spec).fit(train)
+    return PipelineModel([*model.stages[:-1], reloaded(model.stages[-1])])
 
 
 def score(model: PipelineModel, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

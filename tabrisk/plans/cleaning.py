@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 import string
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.columns import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from tabrisk.functions.derive import age_band
 from tabrisk.plans.applicants import KEY, current_rows
-from tabrisk.session import job_dir
+from tabrisk.session import job_dir, stored
 
 log = logging.getLogger(__name__)
 
@@ -44,20 +44,19 @@ def clean_applicant_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean table of current applications and return it.
 
     A second table beside it tells, per column, how many values were
-    ``changed`` into another one and how many ``became_null``.  It is counted
-    while the clean rows are written.
+    ``changed`` into another one and how many ``became_null``.
     """
     inputs = [*NUMERIC_FEATURES, *CATEGORICAL_FEATURES]
     rows = current_rows(spark, data_dir, [KEY, *inputs, "label"])
-    both = clean_applicants(rows.withColumns({f"_{c}": F.col(c) for c in inputs}))
+    both = stored(clean_applicants(rows.withColumns({f"_{c}": F.col(c) for c in inputs})))
     counts = []
     for c in inputs:
         counts += [F.count_if(F.col(c).isNotNull() & ~F.col(c).eqNullSafe(F.col(f"_{c}"))).alias(f"{c}_changed"),
                    F.count_if(F.col(c).isNull() & F.col(f"_{c}").isNotNull()).alias(f"{c}_null")]
-    seen = Observation()
+    seen = both.agg(*counts).first()
     out = job_dir(spark, "clean_applicants", data_dir)
-    both.observe(seen, *counts).select(*rows.columns).write.mode("overwrite").parquet(f"{out}/table")
-    report = [(c, seen.get[f"{c}_changed"], seen.get[f"{c}_null"]) for c in inputs]
+    both.select(*rows.columns).write.mode("overwrite").parquet(f"{out}/table")
+    report = [(c, seen[f"{c}_changed"], seen[f"{c}_null"]) for c in inputs]
     spark.createDataFrame(report, "column_name string, changed long, became_null long").coalesce(1).write.mode(
         "overwrite").parquet(f"{out}/report")
     for line in report:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import time
+import uuid
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import SparkSession
 
-from tabrisk.session import newest_whole
+from tabrisk.session import newest_whole, shared_dir
 
 #: Marks a version that is complete.
 SAVED = "_SAVED"
@@ -46,3 +47,14 @@ def newest_version(spark: SparkSession, folder: str) -> str | None:
 def model_load(path: str) -> PipelineModel:
     """Restore a pipeline that scores exactly as the saved one did."""
     return PipelineModel.load(path)
+
+
+def reloaded(stage: Model) -> Model:
+    """``stage`` as it comes back from storage; the copy written for that is removed again."""
+    spark = SparkSession.getActiveSession()
+    path = f"{shared_dir(spark)}/tabrisk/fits/{uuid.uuid4().hex}"
+    stage.save(path)
+    loaded = type(stage).load(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return loaded

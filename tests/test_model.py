@@ -1,6 +1,7 @@
 """The credit pipeline on small made-up tables."""
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tabrisk.operators.model import (
@@ -93,3 +94,17 @@ def test_objective_gradient_vanishes(spark):
             grad[j] += res * xj / n
     grad = [g + 0.05 * wj for g, wj in zip(grad, w)]
     assert abs(gb) < 1e-5 and max(abs(g) for g in grad) < 1e-5
+
+
+def test_scoring_survives_an_observation_in_the_session(spark, small, scratch):
+    """Counting rows with an Observation leaves an object in the session that can't be sent to executors."""
+    seen = Observation()
+    small.observe(seen, F.count("*").alias("n")).write.format("noop").mode("overwrite").save()
+    model = fit_pipeline(small, SPEC)
+    assert score(model, small).count() == 8 and seen.get["n"] == 10
+    small.write.parquet(f"{scratch}/feed")
+    stream = spark.readStream.schema(small.schema).parquet(f"{scratch}/feed")
+    query = score(model, stream).writeStream.trigger(availableNow=True).option(
+        "checkpointLocation", f"{scratch}/progress").format("parquet").start(f"{scratch}/scores")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/scores").count() == 8
