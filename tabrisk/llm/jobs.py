@@ -5,12 +5,25 @@ Every job takes ``(spark, data_dir)`` and reads ``documents`` or ``pages`` there
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabrisk.llm import exact_dedup, language, mixing, near_dedup, packing, sharding, suffix_dedup, toxicity
+from tabrisk.llm import (
+    bpe,
+    clustering,
+    divergence,
+    exact_dedup,
+    language,
+    mixing,
+    near_dedup,
+    packing,
+    sharding,
+    suffix_dedup,
+    toxicity,
+)
 from tabrisk.llm.text import fold_of
 from tabrisk.sources.tables import read_table
 
@@ -82,3 +95,27 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = suffix_dedup.cut_repeats(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
                       "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's wording diverges from the other sources of its language, and by which terms."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str, clusters: int = 40, rounds: int = 5) -> DataFrame:
+    """The cluster of every embedding, with how closely each cluster and all of them hold together."""
+    first = F.sha2(F.concat(F.lit("2:"), F.col("id").cast("string")), 256)
+    rows, centroids = clustering.cluster_vectors(read_table(spark, data_dir, "embeddings"), clusters, rounds, first)
+    digests = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())]
+    inertia = rows.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    # One row per cluster.
+    about = (spark.createDataFrame(digests, "cluster int, centroid_sha256 string").join(inertia, "cluster")
+             .withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0)))))
+    return rows.join(F.broadcast(about), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def round_trip_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Encode every document and decode it again: how many tokens it takes, and digests of both."""
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.digest_round_trip(docs, vocabulary or default_vocabulary())
