@@ -73,7 +73,9 @@ def term_counts(docs: DataFrame, text: str = "text", lang: str = "lang", source:
     rows = docs.select(whole_text(f"`{lang}`").alias("lang"), whole_text(f"`{source}`").alias("source"),
                        whole_text(f"`{text}`").cast("binary").alias("body"))
     counts = rows.mapInArrow(count, "lang string, source string, term string, n long, docs long")
-    return counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # Tasks have summed up already; dealt by language and term, the rows of a term also lie together.
+    return counts.repartition("lang", "term").groupBy("lang", "source", "term").agg(
+        F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def _share(n: Column, total: Column) -> Column:
@@ -93,17 +95,17 @@ def group_shares(counts: DataFrame, least_docs: int) -> tuple[DataFrame, DataFra
     (that the language keeps), ``rest`` (the share of a term that the group lacks).
     Shares: ``lang``, ``source``, ``number``, ``term``, ``p`` and the language's own ``q``.
     """
-    kept = (
-        counts.where("term is not null").groupBy("lang", "term")
-        .agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs).drop("docs")
-    )
-    kept = stored(kept)
-    rows = counts.where("term is not null").drop("docs").join(kept, ["lang", "term"])
-    sizes = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    totals = rows.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    everywhere = Window.partitionBy("lang", "term")
+    rows = stored(
+        counts.withColumns({"lang_n": F.sum("n").over(everywhere), "lang_docs": F.sum("docs").over(everywhere),
+                            "once": F.col("source") == F.min("source").over(everywhere)})
+        .where((F.col("lang_docs") >= least_docs) | F.col("term").isNull()).drop("docs", "lang_docs"))
+    kept = rows.where("term is not null")
+    sizes = kept.where("once").groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     zero = F.lit(0).cast("long")
     groups = (
-        counts.where("term is null").select("lang", "source")
+        rows.where("term is null").select("lang", "source")
         .join(sizes, "lang", "left").join(totals, ["lang", "source"], "left")
         .select("lang", "source", F.coalesce("terms", zero).alias("terms"), F.coalesce("total", zero).alias("total"),
                 F.coalesce("lang_total", zero).alias("lang_total"),
@@ -112,7 +114,7 @@ def group_shares(counts: DataFrame, least_docs: int) -> tuple[DataFrame, DataFra
     # Without terms a language has no shares to compare; 1 stands in for its empty total.
     everything = F.greatest(F.col("total") + F.col("terms"), F.lit(1))
     groups = stored(groups.withColumn("rest", _share(zero, everything)))
-    shares = rows.join(groups, ["lang", "source"]).select(
+    shares = kept.join(groups, ["lang", "source"]).select(
         "lang", "source", "number", "term", _share(F.col("n"), F.col("total") + F.col("terms")).alias("p"),
         _share(F.col("lang_n"), F.col("lang_total") + F.col("terms")).alias("q"))
     return groups, stored(shares)
@@ -168,7 +170,9 @@ def source_pairs(groups: DataFrame, shares: DataFrame, groups_per_block: int = G
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("facing"))
     cells = slices.select("lang", "layer", F.least("own", "facing").alias("first"),
                           F.greatest("own", "facing").alias("second"), "number", "term", "p")
-    parts = cells.groupBy("lang", "layer", "first", "second").applyInArrow(
+    cube = ["lang", "layer", "first", "second"]
+    # Dealt anew, or all cells of a language would stay in the task that its join left them in.
+    parts = cells.repartition(*cube).groupBy(*cube).applyInArrow(
         lambda cell: _cell(cell, groups_per_block), "lang string, number int, other int, part long, present long")
     summed = parts.groupBy("lang", "number", "other").agg(F.sum("part").alias("part"), F.sum("present").alias("present"))
     names = groups.select("lang", "number", "source", "terms", F.col("rest").alias("p"))
@@ -195,7 +199,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, most_terms: int = 20
     has no pairs, one without kept terms has pairs of value 0, and an empty table
     gives no rows.  The block sizes set how much one cell holds, never the result.
     """
-    groups, shares = group_shares(stored(term_counts(docs, text, lang, source)), least_docs)
+    groups, shares = group_shares(term_counts(docs, text, lang, source), least_docs)
     pairs = source_pairs(groups, shares, groups_per_block, terms_per_block).select("lang", "source", F.lit("pair").alias("part"), "item", "value")
     terms = shares.where("p > q").select(
         "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), _excess("p", "q").alias("value"))
