@@ -13,13 +13,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.llm.text import WordRows, letter_words
 
 LONGEST = 4
 UNDETERMINED = "und"
+#: Words of a text whose scores are held side by side.
+_WORDS_AT_ONCE = 50_000
 
 
 def ngrams(word: str, n: int) -> list[str]:
@@ -30,24 +33,37 @@ def ngrams(word: str, n: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies by language of ``words`` and of character n-grams of each order."""
+    """Log frequencies by language, one row of ``logs`` for each word and each character n-gram."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, int]
+    grams: dict[str, int]
+    logs: np.ndarray
 
     def word_scores(self, word: str) -> np.ndarray:
         known = self.words.get(word)
         if known is not None:
-            return known
-        marked, total = f"<{word}>", np.zeros(len(self.languages))
+            return self.logs[known]
+        marked, rows = f"<{word}>", []
         for i in range(len(marked)):
             for n in range(min(LONGEST, len(marked) - i), 0, -1):
                 known = self.grams.get(marked[i:i + n])
                 if known is not None:
-                    total = total + known
+                    rows.append(known)
                     break
-        return total / len(marked)
+        return self.logs[rows].sum(axis=0) / len(marked)
+
+    def judge(self, text: str | None, known: WordRows) -> tuple[str, float]:
+        """The likeliest language and its posterior share; ``known`` holds the scores of words seen before."""
+        words = letter_words(text)
+        if not self.languages or not any(c.isalpha() for word in words for c in word):
+            return UNDETERMINED, 0.0
+        total = np.zeros(len(self.languages))
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            total += known.values(words[at:at + _WORDS_AT_ONCE]).sum(axis=0)
+            known.trim()
+        best = int(total.argmax())
+        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
 def _counts(rows: DataFrame) -> DataFrame:
@@ -74,48 +90,46 @@ def _counts(rows: DataFrame) -> DataFrame:
 
 
 def fit_language_model(labelled: DataFrame, key: str = "doc_id", text: str = "text",
-                       lang: str = "lang", documents_per_language: int = 2_000,
-                       terms_per_kind: int = 20_000) -> LanguageModel:
+                       lang: str = "lang", documents_per_language: int = 2_000) -> LanguageModel:
     """Learn from a repeatable sample of at most about ``documents_per_language`` rows.
 
-    The model keeps the ``terms_per_kind`` most frequent words and n-grams
-    of each order per language, so its size has a bound.  Rows without text or
-    language teach nothing.
+    The sample bounds the model, which keeps every n-gram and every word seen twice.
+    Rows without text or language teach nothing; an empty table gives a model
+    without languages.
     """
     rows = labelled.select(F.col(key).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     rows = rows.where("lang is not null and text is not null")
     sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], {}, {})
+        return LanguageModel([], {}, {}, np.zeros((0, 0)))
     languages = sorted(sizes)
     share = F.create_map(*[F.lit(x) for name in languages
                            for x in (name, min(1.0, documents_per_language / sizes[name]))])
     drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003
-    counts = _counts(rows.where(drawn)).where("n > 1 or kind > 0")
-    by_count = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "term")
-    most = (
-        counts.withColumn("total", F.sum("n").over(Window.partitionBy("lang", "kind")))
-        .withColumn("rank", F.row_number().over(by_count))
-        .where(F.col("rank") <= terms_per_kind)
-        .collect()
-    )
-    tables: dict[int, dict[str, np.ndarray]] = {kind: {} for kind in range(LONGEST + 1)}
-    totals = np.ones((LONGEST + 1, len(languages)))
-    for row in most:
-        at = languages.index(row["lang"])
-        totals[row["kind"], at] = row["total"]
-        tables[row["kind"]].setdefault(row["term"], np.zeros(len(languages)))[at] = row["n"]
-    logs = {kind: {term: np.log((n + 0.5) / (totals[kind] + 0.5 * len(table))) for term, n in table.items()}
-            for kind, table in tables.items()}
-    grams = {gram: values for n in range(1, LONGEST + 1) for gram, values in logs[n].items()}
-    return LanguageModel(languages, logs[0], grams)
+    counts = _counts(rows.where(drawn)).where("n > 1 or kind > 0").toArrow()
+    column = pc.index_in(counts["lang"], pa.array(languages)).to_numpy()
+    kinds, times = counts["kind"].to_numpy(), counts["n"].to_numpy()
+    words: dict[str, int] = {}
+    grams: dict[str, int] = {}
+    tables: list[np.ndarray] = []
+    for kind in range(LONGEST + 1):
+        own = kinds == kind
+        terms = counts["term"].filter(pa.array(own)).combine_chunks().dictionary_encode()
+        table = np.zeros((len(terms.dictionary), len(languages)), np.float32)
+        table[terms.indices.to_numpy(), column[own]] = times[own]
+        totals = np.maximum(table.sum(axis=0, dtype=float), 1)
+        first = sum(map(len, tables))
+        (grams if kind else words).update(zip(terms.dictionary.to_pylist(), range(first, first + len(table))))
+        tables.append(np.log((table + 0.5) / (totals + 0.5 * len(table))).astype(np.float32))
+    return LanguageModel(languages, words, grams, np.concatenate(tables))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, the posterior share of that language.
 
     Only the text counts.  A text that is NULL or has no letter is ``und``
-    with score 0, and so is every text under a model that learned nothing.
+    with score 0, and so is every text under a model that learned nothing.  An empty
+    table gives no rows.  Long texts are summed up part by part.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -123,18 +137,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
         model = shared.value
         known = WordRows(model.word_scores, len(model.languages))
         for batch in batches:
-            names, scores = [], []
-            for body in batch.column(batch.num_columns - 1):
-                words = letter_words(body.as_py())
-                if not model.languages or not any(c.isalpha() for word in words for c in word):
-                    names.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
-                total = known.values(words).sum(axis=0)
-                best = int(total.argmax())
-                names.append(model.languages[best])
-                scores.append(float(1 / np.exp(total - total[best]).sum()))
-                known.trim()
+            judged = [model.judge(body.as_py(), known) for body in batch.column(batch.num_columns - 1)]
+            names, scores = zip(*judged) if judged else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                 names=[*batch.schema.names[:-1], "lang_pred", "score"])
@@ -148,7 +152,18 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text",
                     least_score: float = 0.5) -> DataFrame:
-    """``docs`` without the rows whose language stays undetermined or unsure, columns unchanged."""
-    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), F.col(f"`{text}`").alias("text"))
-    judged = identify_language(rows, model)
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select("row.*")
+    """``docs`` without the rows whose language stays undetermined or unsure, columns unchanged.
+
+    Each row goes to Python once, text and all, and only the kept ones come back.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        known = WordRows(model.word_scores, len(model.languages))
+        for batch in batches:
+            judged = [model.judge(body.as_py(), known) for body in batch.column(at)]
+            yield batch.filter(pa.array([name != UNDETERMINED and score >= least_score for name, score in judged], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
