@@ -36,23 +36,23 @@ def maximal_segments(scores: Sequence[float]) -> list[tuple[int, int, float]]:
 
     They are disjoint, and no segment can be extended or cut to score more.
     """
-    found: list[tuple[int, int, float, float]] = []  # start, end, total before it, total at its end
+    # start, end, total before it, total at its end, and the last earlier segment with a lower total before it
+    found: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for i, score in enumerate(scores):
         before, total = total, total + score
         if score <= 0:
             continue
-        start, left, end, right = i, before, i + 1, total
+        start, left, at = i, before, len(found) - 1
         while True:
-            at = len(found) - 1
             while at >= 0 and found[at][2] >= left:
-                at -= 1
-            if at < 0 or found[at][3] >= right:
+                at = found[at][4]
+            if at < 0 or found[at][3] >= total:
                 break
-            start, left = found[at][0], found[at][2]
-            del found[at:]
-        found.append((start, end, left, right))
-    return [(start, end, right - left) for start, end, left, right in found]
+            joined, (start, _, left, _, at) = at, found[at]
+            del found[joined:]
+        found.append((start, i + 1, left, total, at))
+    return [(start, end, right - left) for start, end, left, right, _ in found]
 
 
 @dataclass
@@ -121,14 +121,13 @@ def _logistic(points: np.ndarray, positives: np.ndarray, totals: np.ndarray) ->
 
 
 def fit_toxicity_model(labelled: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
-                       documents: int = 20_000, most_terms: int = 50_000, prior: float = 5.0,
-                       least_z: float = 4.0) -> ToxicityModel:
+                       documents: int = 20_000, prior: float = 5.0, least_z: float = 4.0) -> ToxicityModel:
     """Learn from a repeatable sample of at most about ``documents`` labelled rows.
 
     Half of the sample scores the terms, the other half calibrates, so that
-    words the model merely memorised carry no weight.  At most
-    ``most_terms`` terms are kept, the surest first.  Rows without a label
-    teach nothing; without toxic examples every text scores low.
+    words the model merely memorised carry no weight.  The sample bounds the
+    number of terms.  Rows without a label teach nothing; without toxic examples, or
+    without rows, every text scores low.
     """
     rows = labelled.select(F.col(key).alias("id"), F.col(toxic).cast("int").alias("toxic"),
                            F.coalesce(F.col(text), F.lit("")).alias("text")).where("toxic in (0, 1)")
@@ -157,8 +156,7 @@ def fit_toxicity_model(labelled: DataFrame, key: str = "doc_id", text: str = "te
         counts.where(F.col("toxic") > F.col("both") * share)
         .select("term", odds.alias("odds"),
                 F.sqrt(2 * (deviance("toxic", share) + deviance("clean", 1 - share))).alias("z"))
-        .where(F.col("z") >= least_z)
-        .orderBy(F.desc("z"), "term").limit(most_terms).collect()
+        .where(F.col("z") >= least_z).select("term", "odds").collect()
     )
     model = ToxicityModel({row["term"]: row["odds"] for row in scored})
     histogram = _evidence_counts(checking, model, "score")
