@@ -228,7 +228,7 @@ class Encoder(dict):
 _encoders: dict[bytes, Encoder] = {}
 
 
-def _encoder(lines: bytes) -> Encoder:
+def token_encoder(lines: bytes) -> Encoder:
     """One encoder per Python worker and vocabulary."""
     key = hashlib.sha256(lines).digest()
     if key not in _encoders:
@@ -251,7 +251,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text
     lines = _vocabulary_lines(docs, vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(lines.value)
+        encoder = token_encoder(lines.value)
         for batch in batches:
             ids: list[list[int]] = [[] for _ in range(len(batch))]
             for row, part in encoder.encode(body.as_py() or "" for body in batch.column(1)):
@@ -267,7 +267,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str, key: str = "doc_id", i
     lines = _vocabulary_lines(encoded, vocabulary)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(lines.value)
+        encoder = token_encoder(lines.value)
         for batch in batches:
             bodies = [encoder.decode(row.as_py() or []) for row in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bodies, pa.binary())], names=[key, "body"])
@@ -287,7 +287,7 @@ def digest_round_trip(docs: DataFrame, vocabulary: str, key: str = "doc_id", tex
     lines = _vocabulary_lines(docs, vocabulary)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(lines.value)
+        encoder = token_encoder(lines.value)
         names = {rank: b" %d" % rank for rank in encoder.vocabulary.tokens}
         for batch in batches:
             counts = [0] * len(batch)

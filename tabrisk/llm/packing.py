@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -24,11 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabrisk.llm.bpe import token_encoder
 from tabrisk.session import stored
 
 #: How this vocabulary cuts a text before merging bytes.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space on which the encoder's pattern could run out of stack.
+_LONG_SPACE = re.compile(r"\s{10000}")
+
 PIECES_PER_GROUP = 50_000
 
 _encoders: dict[tuple, object] = {}
@@ -64,6 +69,19 @@ def _encoder(ranks: bytes, added: dict[str, int]):
     return _encoders[key]
 
 
+def _long_space_ids(ranks: bytes, added: dict[str, int], text: str) -> list[int]:
+    """The ids of a text whose white space is too long for the encoder's pattern: the same ones, found more slowly."""
+    encoder = token_encoder(ranks)
+    if not added:
+        return [x for _, ids in encoder.encode([text]) for x in ids]
+    parts = re.split("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")", text)
+    markers = dict(zip(range(1, len(parts), 2), parts[1::2]))
+    ids: list[list[int]] = [[added[markers[i]]] if i in markers else [] for i in range(len(parts))]
+    for number, more in encoder.encode("" if i in markers else part for i, part in enumerate(parts)):
+        ids[number] += more
+    return [x for part in ids for x in part]
+
+
 def cut_points(length: int, limit: int) -> list[int]:
     """Where the pieces of ``length`` tokens start: all but the first are full."""
     first = length % limit
@@ -88,10 +106,16 @@ def tokenise(docs: DataFrame, vocabulary: str, limit: int, end_id: int = 0,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks.value, added)
+
+        def token_ids(text: str) -> list[int]:
+            if _LONG_SPACE.search(text):
+                return _long_space_ids(ranks.value, added, text)
+            return encoder.encode(text, allowed_special="all")
+
         for batch in batches:
             at, rows = [], []
             for i, body in enumerate(batch.column(1)):
-                ids = np.array([*encoder.encode(body.as_py() or "", allowed_special="all"), end_id], dtype="<u4")
+                ids = np.array([*token_ids(body.as_py() or ""), end_id], dtype="<u4")
                 starts = cut_points(len(ids), limit)
                 for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                     own = ids[start:stop]
