@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabrisk.operators.prefix import DEFAULT_BUCKETS, _join_on, class_counts, running_totals
 
 
-def _auc_from_counts(counts: DataFrame, group_cols: Sequence[str],
+def auc_from_counts(counts: DataFrame, group_cols: Sequence[str],
                      buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Exact AUC per group from (group, score, pos, neg); ties count one half.
 
@@ -47,7 +47,7 @@ def exact_auc(scored: DataFrame, group_cols: Sequence[str], score: Column | str,
     higher, ties counting one half; NULL when a class is missing.
     """
     counts = class_counts(scored, group_cols, score, label_col)
-    return _auc_from_counts(counts, group_cols, buckets)
+    return auc_from_counts(counts, group_cols, buckets)
 
 
 def binned_auc(scored: DataFrame, group_cols: Sequence[str], score: Column | str,
@@ -84,7 +84,7 @@ def binned_auc(scored: DataFrame, group_cols: Sequence[str], score: Column | str
         # At most num_bins rows per group; stored once for its several consumers.
         .checkpoint(eager=True)
     )
-    out = _auc_from_counts(blocks, groups, buckets)
+    out = auc_from_counts(blocks, groups, buckets)
     return out.select(*groups, "n_rows", "auc")
 
 

@@ -135,37 +135,6 @@ def feature_importance(coefficients: DataFrame) -> DataFrame:
     )
 
 
-def category_code_table(spark: SparkSession, model: PipelineModel, spec: ModelSpec,
-                        train: DataFrame) -> DataFrame:
-    """column_name, category, count, code: learned codes with training counts.
-
-    The codes come from the fitted indexer; counts are one aggregation over
-    the training rows.  The NULL row carries code k, which unseen values share.
-    """
-    indexer = model.stages[0]
-    labels = indexer.labelsArray
-    code_rows = []
-    for col_name, values in zip(spec.categorical, labels):
-        for code, value in enumerate(values):
-            code_rows.append((col_name, value, float(code)))
-        code_rows.append((col_name, None, float(len(values))))
-    schema = T.StructType([
-        T.StructField("column_name", T.StringType()),
-        T.StructField("category", T.StringType()),
-        T.StructField("code", T.DoubleType()),
-    ])
-    codes = spark.createDataFrame(code_rows, schema)
-    stacked = train.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("category"))
-        for c in spec.categorical])).alias("_s")).select("_s.*")
-    counts = stacked.groupBy("column_name", "category").agg(F.count(F.lit(1)).alias("count"))
-    joined = codes.join(counts, (codes.column_name == counts.column_name)
-                        & codes.category.eqNullSafe(counts.category), "left")
-    return joined.select(codes.column_name, codes.category,
-                         F.coalesce(counts["count"], F.lit(0)).cast("bigint").alias("count"),
-                         codes.code)
-
-
 def scale_factor_table(spark: SparkSession, model: PipelineModel, spec: ModelSpec) -> DataFrame:
     """position, feature, std, scale: the training sample deviations (scale 0 when std is 0)."""
     std = [float(s) for s in model.stages[2].std.toArray()]

@@ -34,7 +34,8 @@ def table_shape(df: DataFrame) -> DataFrame:
     )
 
 
-def _summary_aggs(cols: Sequence[str]) -> list[Column]:
+def summary_aggregates(cols: Sequence[str]) -> list[Column]:
+    """``<column>__<statistic>`` for each column and each of ``SUMMARY_STATISTICS``."""
     aggs = []
     for c in cols:
         v = F.col(c).cast("double")
@@ -58,7 +59,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str],
     and column.
     """
     groups = list(group_cols)
-    base = df.groupBy(*groups).agg(*_summary_aggs(cols)) if groups else df.agg(*_summary_aggs(cols))
+    base = df.groupBy(*groups).agg(*summary_aggregates(cols)) if groups else df.agg(*summary_aggregates(cols))
     rows = F.array(*[
         F.struct(
             F.lit(c).alias("column_name"),

@@ -1,31 +1,22 @@
 """Grid search with k-fold cross-validation of the whole pipeline.
 
-For each fold the whole model is refitted on the rows outside it: codes
-and scaling first, then one classifier per grid setting.  Codes and
-scaling depend only on the fold's training rows, not on the setting, so
-they are fitted once per fold and the scaled training vectors are cached
-for that fold's classifier fits.  Fits run concurrently from a small
-thread pool, as MLlib's ``CrossValidator(parallelism=...)`` does (each
-fit is a chain of small solver jobs, so overlapping fits hides their
-latency), and the
-held-out scores of all fits are ranked in a single job that yields the
-exact AUC per (setting, fold).
+For each fold the whole model is refitted on the rows outside it: codes,
+scaling and regression.  The fits of all folds and settings advance together,
+one scan of the rows per step (``operators.regressions``), and the held-out
+scores of all of them are ranked in a single job that yields the exact AUC per
+(setting, fold).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabrisk.operators.curves import exact_auc
-from tabrisk.operators.model import ModelSpec, classifier, feature_stages
+from tabrisk.operators.model import ModelSpec
+from tabrisk.operators.regressions import fit_sets, modelling_sets, score_sets
 
 # Regularisation strengths and iteration caps searched; max_iter varies fastest.
 REG_PARAMS = (0.001, 0.01, 0.1)
@@ -39,57 +30,31 @@ def param_grid(reg_params: Sequence[float] = REG_PARAMS,
 
 
 def cross_validate(spark: SparkSession, rows: DataFrame, spec: ModelSpec,
-                   grid: Sequence[tuple[float, int]], fold_col: str = "fold",
-                   folds: int = 3, parallelism: int = 6) -> DataFrame:
+                   grid: Sequence[tuple[float, int]], fold_col: str = "fold", folds: int = 3) -> DataFrame:
     """One row per (param_index, fold): reg_param, max_iter, train_rows, eval_rows, auc.
 
     ``rows`` must already exclude rows the model would drop, so that the
-    counts are the rows each fit and evaluation really used.
+    counts are the rows each fit and evaluation really used.  Settings that differ
+    only in a cap they never reach share one fit and its scores.
     """
-    def prepare(f: int):
-        train = rows.where(F.col(fold_col) != f)
-        prep = Pipeline(stages=feature_stages(spec)).fit(train)
-        vectors = prep.transform(train).select("features", spec.label).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        held = prep.transform(rows.where(F.col(fold_col) == f)).select("features", spec.label)
-        return vectors, held
-
-    def fit(task):
-        i, f = task
-        reg, it = grid[i]
-        vectors, held = prepared[f]
-        lr = classifier(spec.with_params(reg_param=reg, max_iter=it)).fit(vectors)
-        return lr.transform(held).select(
-            F.lit(i).alias("param_index"), F.lit(f).alias("fold"), spec.label,
-            vector_to_array("probability").getItem(1).alias("prob_good"))
-
-    workers = max(1, parallelism)
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        prepared = list(pool.map(prepare, range(folds)))
-        try:
-            scored = list(pool.map(fit, [(i, f) for i in range(len(grid)) for f in range(folds)]))
-        finally:
-            for vectors, _ in prepared:
-                vectors.unpersist()
-    auc = exact_auc(reduce(DataFrame.unionByName, scored), ["param_index", "fold"],
-                    "prob_good", spec.label)
-    sizes = rows.groupBy(F.col(fold_col).alias("_fold")).agg(F.count(F.lit(1)).alias("eval_rows"))
-    total = rows.agg(F.count(F.lit(1)).alias("_all"))
-    settings = spark.createDataFrame(
-        [(i, reg, it) for i, (reg, it) in enumerate(grid)],
-        "param_index int, reg_param double, max_iter int")
-    return (
-        auc.join(sizes, F.col("fold") == F.col("_fold"))
-        .crossJoin(total)
-        .join(settings, "param_index")
-        .select(
-            F.col("param_index").cast("int"), F.col("fold").cast("int"),
-            "reg_param", "max_iter",
-            (F.col("_all") - F.col("eval_rows")).cast("bigint").alias("train_rows"),
-            F.col("eval_rows").cast("bigint"),
-            "auc",
-        )
-    )
+    each = rows.withColumn("set", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
+    table = modelling_sets(each.withColumn("is_train", F.col("set") != F.col(fold_col)), spec)
+    regs = sorted({reg for reg, _ in grid})
+    fits = {(fit.set, fit.reg_param): fit for fit in fit_sets(table, regs, max(cap for _, cap in grid), spec.label)}
+    models, settings = {}, []
+    for i, (reg, cap) in enumerate(grid):
+        for fold in range(folds):
+            fit = fits.get((fold, reg))
+            if fit:
+                key = fold, reg, min(cap, len(fit.path) - 1)
+                number, *_ = models.setdefault(key, (len(models), fold, fit.weights(cap)))
+                settings.append((i, fold, reg, cap, number))
+    auc = exact_auc(score_sets(table, list(models.values()), [spec.label]), ["model"], "prob_good", spec.label)
+    sizes = table.groupBy(F.col("set").alias("fold")).agg(
+        F.count_if("is_train").alias("train_rows"), F.count_if(~F.col("is_train")).alias("eval_rows"))
+    named = spark.createDataFrame(settings, "param_index int, fold int, reg_param double, max_iter int, model int")
+    return named.join(auc, "model").join(sizes, "fold").select(
+        "param_index", "fold", "reg_param", "max_iter", "train_rows", "eval_rows", "auc")
 
 
 def summarise_grid(fold_auc: DataFrame) -> DataFrame:

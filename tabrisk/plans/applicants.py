@@ -14,14 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.columns import APPLICANT_COLUMNS, NUMERIC_FEATURES, SUMMARY_COLUMNS
-from tabrisk.functions.derive import age_band, employment_points, latent_score
+from tabrisk.functions.derive import age_band, employment_points, is_missing, latent_score
 from tabrisk.operators.median import median_split
 from tabrisk.operators.profile import (
+    SUMMARY_STATISTICS,
     describe_numeric,
     label_distribution,
     missing_counts,
     ordered_preview,
     outcome_rates,
+    summary_aggregates,
     table_shape,
 )
 from tabrisk.operators.versions import latest_versions
@@ -112,35 +114,22 @@ def _entry(section: str, column: str, statistic: str, value: Column) -> Column:
 def profile_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """One long table: shape, numeric summaries, missing counts and label counts.
 
-    Label counts take a pass of their own over current applications.
+    Grouping sets give the totals and the rows per label from one reduction of the feed.
     """
-    cols = [KEY, *NUMERIC_FEATURES, "label"]
-    cur = current_rows(spark, data_dir, cols)
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in SUMMARY_COLUMNS:
-        v = F.col(c).cast("double")
-        aggs += [F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
-                 F.stddev_samp(v).alias(f"{c}__stddev"), F.min(v).alias(f"{c}__min"),
-                 F.max(v).alias(f"{c}__max")]
+    cur = current_rows(spark, data_dir, [KEY, *NUMERIC_FEATURES, "label"])
+    aggs = [F.grouping("label").alias("_total"), F.count("*").alias("rows"), *summary_aggregates(SUMMARY_COLUMNS)]
     for c in NUMERIC_FEATURES:
-        missing = F.col(c).isNull()
-        if c == "credit_utilization":
-            missing = missing | F.isnan(c)
-        aggs.append(F.count_if(missing).alias(f"{c}__missing"))
-    labels = cur.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+        aggs.append(F.count_if(is_missing(c, cur.schema[c].dataType)).alias(f"{c}__missing"))
     entries = [_entry("shape", "*", "rows", F.col("rows")),
                _entry("shape", "*", "columns", F.lit(float(len(APPLICANT_COLUMNS))))]
     for c in SUMMARY_COLUMNS:
-        for s in ("count", "mean", "stddev", "min", "max"):
-            entries.append(_entry("summary", c, s, F.col(f"{c}__{s}")))
-    for c in NUMERIC_FEATURES:
-        entries.append(_entry("missing", c, "missing", F.col(f"{c}__missing")))
-    stats = cur.agg(*aggs).select(F.inline(F.array(*entries)))
-    label_rows = labels.select(
-        F.lit("label").alias("section"), F.lit("label").alias("column_name"),
-        F.coalesce(F.col("label").cast("string"), F.lit("null")).alias("statistic"),
-        F.col("n").cast("double").alias("value"))
-    return stats.unionByName(label_rows)
+        entries += [_entry("summary", c, s, F.col(f"{c}__{s}")) for s in SUMMARY_STATISTICS]
+    entries += [_entry("missing", c, "missing", F.col(f"{c}__missing")) for c in NUMERIC_FEATURES]
+    label = F.struct(F.lit("label").alias("section"), F.lit("label").alias("column_name"),
+                     F.coalesce(F.col("label").cast("string"), F.lit("null")).alias("statistic"),
+                     F.col("rows").cast("double").alias("value"))
+    profile = cur.groupingSets([[], ["label"]], "label").agg(*aggs)
+    return profile.select(F.inline(F.when(F.col("_total") == 1, F.array(*entries)).otherwise(F.array(label))))
 
 
 def label_rate_by_broker(spark: SparkSession, data_dir: str) -> DataFrame:

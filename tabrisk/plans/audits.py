@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from datetime import date
-from functools import reduce
-
-from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabrisk.columns import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from tabrisk.functions.derive import age_band, is_missing, utc_day
 from tabrisk.operators.curves import exact_auc
-from tabrisk.operators.model import fit_pipeline, score
+from tabrisk.operators.model import score
 from tabrisk.operators.prefix import running_totals
-from tabrisk.operators.versions import latest_versions
+from tabrisk.operators.regressions import fit_sets, modelling_sets, score_sets, set_sizes
 from tabrisk.plans.applicants import KEY, application_feed, current_rows
 from tabrisk.plans.credit_model import MODEL_INPUTS, SPEC, saved_model, score_requests_table, with_assignment
 from tabrisk.plans.decisions import decision_log
@@ -24,8 +19,6 @@ from tabrisk.session import job_dir, stored
 from tabrisk.sources.tables import read_table
 
 INFORMATION_BINS = 10
-#: Fits that run side by side in the back-test.
-PARALLEL_FITS = 4
 
 
 def _predicted_decisions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -147,39 +140,38 @@ def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighed.drop("part").join(strength, "feature")
 
 
+def _quarter_number(day: Column) -> Column:
+    return F.year(day) * 4 + F.quarter(day)
+
+
 def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per quarter: the AUC on its applications of a model fitted on what was known when it began.
 
-    There is one fit per calendar quarter; a quarter without test rows, or
-    whose training rows lack a class, has no row.
+    A version is what was known of its application from the quarter after it came
+    in until the one after a later version did.  So the feed is reduced once, every
+    version goes into the training sets of these quarters, and all quarters' models
+    are fitted together.  A quarter without test rows, or whose training rows lack a
+    class, has no row.
     """
     columns = [KEY, "applied_at", "received_at", *MODEL_INPUTS, "label"]
-    feed = stored(application_feed(spark, data_dir).select(*columns).withColumns(
-        {"applied": utc_day("applied_at"), "received": utc_day("received_at")}))
-    types = {f.name: f.dataType for f in feed.schema.fields}
-    complete = ~reduce(lambda a, b: a | b, [is_missing(c, types[c]) for c in NUMERIC_FEATURES])
-    tests = stored(latest_versions(feed, KEY, "received_at").where(F.col("label").isNotNull() & complete)
-                   .withColumn("quarter", F.trunc("applied", "quarter")))
-
-    def backtest(quarter: date) -> DataFrame | None:
-        known = feed.where((F.col("applied") < F.lit(quarter)) & (F.col("received") < F.lit(quarter)))
-        train = latest_versions(known, KEY, "received_at", [KEY, *MODEL_INPUTS, "label"]).where(
-            "label is not null").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            used = train.where(complete).agg(F.count("*").alias("n"), F.countDistinct("label").alias("classes")).first()
-            if used["classes"] < 2:
-                return None
-            model = fit_pipeline(train, SPEC)
-        finally:
-            train.unpersist()
-        scored = score(model, tests.where(F.col("quarter") == F.lit(quarter)), keep=("quarter", "label"))
-        # Stored while its model is at hand, so the ranking below reads scores only.
-        return stored(scored.withColumn("train_rows", F.lit(used["n"]).cast("long")))
-
-    quarters = [r[0] for r in tests.select("quarter").distinct().collect()]
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        scored = [rows for rows in pool.map(backtest, quarters) if rows is not None]
-    if not scored:
-        return spark.createDataFrame([], "quarter date, train_rows long, test_rows long, auc double")
-    auc = exact_auc(reduce(DataFrame.union, scored), ["quarter", "train_rows"], "prob_good")
-    return auc.select("quarter", "train_rows", F.col("n_rows").alias("test_rows"), "auc")
+    applied = _quarter_number(utc_day("applied_at"))
+    newest_first = Window.partitionBy(KEY).orderBy(F.desc("received_at"))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    versions = stored(
+        application_feed(spark, data_dir).select(*columns)
+        .withColumns({"quarter": applied, "known_from": F.greatest(applied, _quarter_number(utc_day("received_at"))) + 1})
+        .withColumns({"known_until": F.min("known_from").over(later), "age_rank": F.row_number().over(newest_first)})
+        .where("label is not null").select(*MODEL_INPUTS, "label", "quarter", "known_from", "known_until", "age_rank"))
+    tested = versions.where("age_rank = 1").withColumns({"set": F.col("quarter"), "is_train": F.lit(False)})
+    last = tested.agg(F.max("set")).first()[0]
+    used = versions.withColumn("until", F.least("known_until", F.lit(last) + 1)).where("known_from < until")
+    learned = used.withColumns({"set": F.explode(F.sequence("known_from", F.col("until") - 1)), "is_train": F.lit(True)})
+    inputs = ["set", "is_train", *MODEL_INPUTS, "label"]
+    table = modelling_sets(learned.select(*inputs).unionByName(tested.select(*inputs)), SPEC)
+
+    both_classes = set_sizes(table).where("positives between 1 and n - 1").select("set", F.col("n").alias("train_rows"))
+    fits = fit_sets(table, [SPEC.reg_param], SPEC.max_iter)
+    scored = score_sets(table, [(i, fit.set, fit.weights(SPEC.max_iter)) for i, fit in enumerate(fits)], ["label"])
+    auc = exact_auc(scored, ["set"], "prob_good").join(both_classes, "set")
+    first_day = F.make_date(F.floor((F.col("set") - 1) / 4).cast("int"), (F.col("set") - 1) % 4 * 3 + 1, F.lit(1))
+    return auc.select(first_day.alias("quarter"), "train_rows", F.col("n_rows").alias("test_rows"), "auc")

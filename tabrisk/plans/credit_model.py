@@ -4,12 +4,10 @@ Modelling rows are the labelled current applications.  A key's split
 (75% train, 25% test) and fold (one of three) come from a hash of its
 application_id, so they never depend on partitioning or run order.
 
-The labelled current table is written once per input folder into the
-session's shared folder and read back by every fit: the latest-version
-reduction over the whole feed runs once, and later jobs neither repeat
-it nor depend on a long lineage.  The fitted model is likewise fitted
-once per session and input folder, saved there, and shared by the jobs
-that use it.
+Each job prepares its modelling rows once and stores them in the session's
+shared folder, so that its fits and scores neither repeat the latest-version
+reduction of the feed nor depend on a long lineage.  Training saves the fitted
+model there; jobs that score load the newest one.
 """
 
 from __future__ import annotations
@@ -24,21 +22,20 @@ from pyspark.sql import functions as F
 from tabrisk.columns import NUMERIC_FEATURES
 from tabrisk.functions.derive import auc_grade, is_missing
 from tabrisk.functions.hashing import fold_of, in_training_split
-from tabrisk.operators.classification import (
-    classification_metrics,
-    confusion_matrix,
-)
+from tabrisk.operators.classification import confusion_matrix
+from tabrisk.operators.codes import category_codes, with_codes
 from tabrisk.operators.curves import exact_auc, roc_curve, score_histogram
 from tabrisk.operators.model import (
     ModelSpec,
     assembled_features,
-    category_code_table,
     coefficient_table,
     feature_importance,
+    fit_features,
     fit_pipeline,
     scale_factor_table,
     score,
 )
+from tabrisk.operators.summary import scored_summary
 from tabrisk.operators.tuning import cross_validate, param_grid, summarise_grid
 from tabrisk.plans.applicants import KEY, current_rows
 from tabrisk.session import job_dir, stored
@@ -66,26 +63,25 @@ def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(with_assignment(cur.where(F.col("label").isNotNull())))
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modelling_rows(spark, data_dir).where(F.col("is_train"))
+def training_rows(rows: DataFrame) -> DataFrame:
+    return rows.where("is_train")
 
 
-def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modelling_rows(spark, data_dir).where(~F.col("is_train"))
+def holdout_rows(rows: DataFrame) -> DataFrame:
+    return rows.where("not is_train")
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
     return job_dir(spark, "credit_model", data_dir)
 
 
-def fitted_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The credit model fitted on the training split as it is now."""
-    return fit_pipeline(training_rows(spark, data_dir), SPEC)
-
+def trained_model(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> PipelineModel:
+    """Fit the credit model on the training rows and save it for the jobs that score.
 
-def trained_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """Fit the credit model and save it for the jobs that score."""
-    model = fitted_model(spark, data_dir)
+    ``rows`` are modelling rows that the caller has prepared already.
+    """
+    rows = modelling_rows(spark, data_dir) if rows is None else rows
+    model = fit_pipeline(training_rows(rows), SPEC)
     save_version(spark, model, model_path(spark, data_dir))
     return model
 
@@ -96,20 +92,20 @@ def train_credit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficient_table(spark, trained_model(spark, data_dir), SPEC)
 
 
-def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+def saved_model(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> PipelineModel:
     """The model that ``train_credit_model`` saved, in this application or an earlier one.
 
     It is fitted first only where none has been saved yet.
     """
     folder = model_path(spark, data_dir)
     if newest_version(spark, folder) is None:
-        trained_model(spark, data_dir)
+        trained_model(spark, data_dir, rows)
     return model_load(newest_version(spark, folder))
 
 
 def score_holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = saved_model(spark, data_dir)
-    return score(model, holdout_rows(spark, data_dir), keep=(KEY, "label"))
+    rows = modelling_rows(spark, data_dir)
+    return score(saved_model(spark, data_dir, rows), holdout_rows(rows), keep=(KEY, "label"))
 
 
 def holdout_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +124,7 @@ def holdout_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_scored(scored: DataFrame, feature_count: int) -> DataFrame:
     """metric, value, grade: auc (graded), accuracy, weighted precision, recall, F1,
     test_rows and feature_count, from one scored table."""
-    auc = exact_auc(scored, [], "prob_good").select("auc")
-    m = classification_metrics(scored)
-    wide = m.crossJoin(auc)
+    wide = scored_summary(scored, [], "prob_good")
     names = ["auc", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1"]
     def entry(metric: str, value, grade=None):
         return F.struct(F.lit(metric).alias("metric"), value.cast("double").alias("value"),
@@ -152,8 +146,9 @@ def feature_importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_reload_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test rows with the fitted and the reloaded model and count differences."""
-    test = holdout_rows(spark, data_dir)
-    a = score(trained_model(spark, data_dir), test, keep=(KEY,))
+    rows = modelling_rows(spark, data_dir)
+    test = holdout_rows(rows)
+    a = score(trained_model(spark, data_dir, rows), test, keep=(KEY,))
     b = score(saved_model(spark, data_dir), test, keep=(KEY,)).select(
         F.col(KEY).alias("_k"), F.col("prob_good").alias("_p"), F.col("prediction").alias("_y"))
     both = a.join(b, a[KEY] == b["_k"], "full_outer")
@@ -164,27 +159,34 @@ def model_reload_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _training_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = with_assignment(current_rows(spark, data_dir, [KEY, *SPEC.categorical, "label"]))
+    return category_codes(rows.where("label is not null and is_train"), SPEC.categorical)
+
+
 def category_index_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = fitted_model(spark, data_dir)
-    return category_code_table(spark, model, SPEC, training_rows(spark, data_dir))
+    """The code of every spelling among the training rows, most frequent first."""
+    return _training_codes(spark, data_dir).select("column_name", "category", "count", "code")
 
 
 def feature_scale_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scale_factor_table(spark, fitted_model(spark, data_dir), SPEC)
+    """The training deviation of each model input."""
+    features = fit_features(training_rows(modelling_rows(spark, data_dir)), SPEC)
+    return scale_factor_table(spark, features, SPEC)
 
 
 def feature_vector_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current application with all numeric inputs present, as 8 ordered doubles."""
-    model = fitted_model(spark, data_dir)
+    features = fit_features(training_rows(modelling_rows(spark, data_dir)), SPEC)
     cur = current_rows(spark, data_dir, [KEY, *MODEL_INPUTS, "label"])
-    return assembled_features(model, cur, keep=(KEY, "label")).select(KEY, "features", "label")
+    return assembled_features(features, cur, keep=(KEY, "label")).select(KEY, "features", "label")
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled current applications scaled by the training deviations, with their split."""
-    model = fitted_model(spark, data_dir)
     rows = modelling_rows(spark, data_dir)
-    out = assembled_features(model, rows, keep=(KEY, "is_train"), scaled=True)
+    features = fit_features(training_rows(rows), SPEC)
+    out = assembled_features(features, rows, keep=(KEY, "is_train"), scaled=True)
     return out.select(KEY, F.when(F.col("is_train"), "train").otherwise("test").alias("split"),
                       F.col("features").alias("scaled"))
 
@@ -199,11 +201,10 @@ def score_requests_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    indexer = fitted_model(spark, data_dir).stages[0]
-    req = score_requests_table(spark, data_dir).select("request_id", "employment_type", "age_group")
-    coded = indexer.transform(req)
-    return coded.select("request_id", "employment_type",
-                        F.col(SPEC.coded[0]).alias("employment_code"),
+    """The training codes of each request's employment type and age group."""
+    req = score_requests_table(spark, data_dir).select("request_id", *SPEC.categorical)
+    coded = with_codes(req, stored(_training_codes(spark, data_dir)), dict(zip(SPEC.categorical, SPEC.coded)))
+    return coded.select("request_id", "employment_type", F.col(SPEC.coded[0]).alias("employment_code"),
                         "age_group", F.col(SPEC.coded[1]).alias("age_group_code"))
 
 
@@ -262,16 +263,31 @@ def scored_requests_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- tuning ---------------------------------------------------------------
 
-def _cv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = training_rows(spark, data_dir)
+def complete_training_rows(rows: DataFrame) -> DataFrame:
+    """The training rows that the model keeps: no numeric input is missing."""
     types = {f.name: f.dataType for f in rows.schema.fields}
     missing = reduce(lambda a, b: a | b, [is_missing(c, types[c]) for c in NUMERIC_FEATURES])
-    return rows.where(~missing)
+    return training_rows(rows).where(~missing)
+
+
+def _fold_auc(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    return stored(cross_validate(spark, complete_training_rows(rows), SPEC, param_grid()))
 
 
 def cross_validation_fold_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact held-out AUC of every grid setting on every fold."""
-    return stored(cross_validate(spark, _cv_rows(spark, data_dir), SPEC, param_grid()))
+    return _fold_auc(spark, modelling_rows(spark, data_dir))
+
+
+def tuned_model_path(spark: SparkSession, data_dir: str) -> str:
+    return job_dir(spark, "tuned_model", data_dir)
+
+
+def _tested_winner(rows: DataFrame, best: Row) -> tuple[PipelineModel, DataFrame]:
+    """The winning setting fitted on all training rows, and its ``n_rows`` and ``auc`` on the test rows."""
+    spec = SPEC.with_params(reg_param=float(best["reg_param"]), max_iter=int(best["max_iter"]))
+    model = fit_pipeline(training_rows(rows), spec)
+    return model, exact_auc(score(model, holdout_rows(rows), keep=("label",)), [], "prob_good")
 
 
 def tune_credit_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,33 +296,23 @@ def tune_credit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     The winner is refitted on all training rows, tested on the held-out ones
     (the AUC is logged) and saved beside the credit model.
     """
-    grid = stored(summarise_grid(cross_validation_fold_auc(spark, data_dir)))
+    rows = modelling_rows(spark, data_dir)
+    grid = stored(summarise_grid(_fold_auc(spark, rows)))
     best = grid.where("is_best").first()
     if best is not None:
-        model = _refitted(spark, data_dir, best)
+        model, tested = _tested_winner(rows, best)
         model_save(model, tuned_model_path(spark, data_dir), overwrite=True)
-        tested = exact_auc(score(model, holdout_rows(spark, data_dir), keep=("label",)), [], "prob_good").first()
-        log.info("setting %d wins; test AUC %s", best["param_index"], tested and tested["auc"])
+        result = tested.first()
+        log.info("setting %d wins; test AUC %s", best["param_index"], result and result["auc"])
     return grid
 
 
-def tuned_model_path(spark: SparkSession, data_dir: str) -> str:
-    return job_dir(spark, "tuned_model", data_dir)
-
-
-def _refitted(spark: SparkSession, data_dir: str, setting: Row) -> PipelineModel:
-    """A grid setting fitted on all training rows."""
-    spec = SPEC.with_params(reg_param=float(setting["reg_param"]), max_iter=int(setting["max_iter"]))
-    return fit_pipeline(training_rows(spark, data_dir), spec)
-
-
 def tuned_holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the best setting on all training rows and take its exact test AUC."""
-    best = summarise_grid(cross_validation_fold_auc(spark, data_dir)).where("is_best").first()
-    model = _refitted(spark, data_dir, best)
-    scored = score(model, holdout_rows(spark, data_dir), keep=("label",))
-    auc = exact_auc(scored, [], "prob_good")
-    return auc.select(
+    rows = modelling_rows(spark, data_dir)
+    best = summarise_grid(_fold_auc(spark, rows)).where("is_best").first()
+    _, tested = _tested_winner(rows, best)
+    return tested.select(
         F.lit(int(best["param_index"])).alias("param_index"),
         F.lit(float(best["reg_param"])).alias("reg_param"),
         F.lit(int(best["max_iter"])).alias("max_iter"),
@@ -347,7 +353,7 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ``(mean_requests - mean_training) / std_training`` -- a quick check that new
     applicants resemble the rows the model learned from.  NULL and NaN values are left out.
     """
-    train = training_rows(spark, data_dir).select(*NUMERIC_FEATURES).withColumn("source", F.lit("training"))
+    train = training_rows(modelling_rows(spark, data_dir)).select(*NUMERIC_FEATURES).withColumn("source", F.lit("training"))
     req = score_requests_table(spark, data_dir).select(*NUMERIC_FEATURES).withColumn(
         "source", F.lit("requests"))
     both = train.unionByName(req)

@@ -30,7 +30,9 @@ from tabrisk.operators.curves import (
     score_histogram,
 )
 from tabrisk.operators.profile import ordered_preview
+from tabrisk.operators.summary import scored_summary
 from tabrisk.plans.applicants import current_rows
+from tabrisk.session import stored
 from tabrisk.sources.tables import read_table
 
 VERSION = "model_version"
@@ -111,9 +113,7 @@ def decision_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long table (model_version, metric, value): auc, threshold metrics and n_rows."""
-    auc = decision_auc(spark, data_dir).select(VERSION, "auc")
-    m = _metrics(spark, data_dir)
-    wide = m.join(auc, VERSION, "full_outer")
+    wide = scored_summary(scored_decisions(spark, data_dir), [VERSION], "p")
     names = ["auc", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "n_rows"]
     rows = F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value"))
                      for n in names])
@@ -190,10 +190,8 @@ def champion_challenger_comparison(spark: SparkSession, data_dir: str) -> DataFr
     """Versions side by side on decisions since the challenger went live."""
     scored = scored_decisions(spark, data_dir, need_prediction=True, extra=("decided_at",))
     window = scored.where(F.col("decided_at") >= F.lit(CHALLENGER_START))
-    auc = exact_auc(window, [VERSION], "p").select(VERSION, "auc")
-    m = classification_metrics(window, [VERSION]).select(VERSION, "n_rows", "accuracy",
-                                                         "approval_rate")
-    per_version = m.join(auc, VERSION, "left")
+    # One row per version, used twice.
+    per_version = stored(scored_summary(window, [VERSION], "p").select(VERSION, "n_rows", "auc", "accuracy", "approval_rate"))
     champion = per_version.where(F.col(VERSION) == CHAMPION).select(F.col("auc").alias("_champ"))
     return (
         per_version.join(champion, F.lit(True), "left")

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from tabrisk.operators.codes import category_codes
 from tabrisk.operators.model import (
     ModelSpec,
     assembled_features,
-    category_code_table,
     coefficient_table,
     feature_importance,
     fit_pipeline,
@@ -31,7 +31,7 @@ def small(spark):
 
 def test_codes_drop_and_scale(spark, small):
     model = fit_pipeline(small, SPEC)
-    codes = {r.category: (r.code, r["count"]) for r in category_code_table(spark, model, SPEC, small).collect()}
+    codes = {r.category: (r.code, r["count"]) for r in category_codes(small, ["c"]).collect()}
     assert codes == {"z": (0.0, 5), "a": (1.0, 2), "b": (2.0, 2), None: (3.0, 1)}
     feats = assembled_features(model, small, keep=("label",)).collect()
     assert len(feats) == 8  # NULL and NaN rows are dropped

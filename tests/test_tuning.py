@@ -16,7 +16,7 @@ def data(data_root):
 def test_fold_auc_matches_independent_refit(spark, data):
     folds = credit_model.cross_validation_fold_auc(spark, data).collect()
     assert sorted((r.param_index, r.fold) for r in folds) == [(i, f) for i in range(6) for f in range(3)]
-    rows = credit_model._cv_rows(spark, data)
+    rows = credit_model.complete_training_rows(credit_model.modelling_rows(spark, data))
     pick = next(r for r in folds if r.param_index == 2 and r.fold == 1)
     model = fit_pipeline(rows.where(F.col("fold") != 1),
                          credit_model.SPEC.with_params(reg_param=pick.reg_param, max_iter=pick.max_iter))
