@@ -60,7 +60,8 @@ def test_csv_round_trip_keeps_every_value(spark, scratch):
     ])
     # Made-up text values that CSV defaults would alter.
     texts = [None, "", "  padded  ", "\ttab", 'quote " inside', "comma, inside", "line\nbreak",
-             "naïve – ünïcødé", "back\\slash\"", "NaN", '""']
+             "naïve – ünïcødé", "back\\slash\"", "NaN", '""',
+             "\r\n", "\\n is no break\n", "\\\\b\\\r", "\\"]
     rows = [(i, datetime(2024, 1, 2, 3, 4, 5, 123456 + i), float("nan") if i == 3 else i / 7,
              None if i == 4 else i, t) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, schema)
@@ -75,3 +76,26 @@ def test_csv_round_trip_keeps_every_value(spark, scratch):
         assert (math.isnan(b.x) and math.isnan(r[2])) or b.x == r[2]
         assert b.n == r[3]
         assert b.s == r[4]
+
+
+def test_large_csv_file_is_read_by_many_tasks(spark, scratch):
+    # Made-up text in which every row has line breaks, quotes and backslashes.
+    rows = spark.range(20_000).selectExpr(
+        "id", r"""concat('first, "', id, '"', char(10), 'second \\\\n', char(13), char(10), repeat('x', id % 50)) as s""")
+    path = f"{scratch}/one_file"
+    csv_write(rows.coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        back = csv_read(spark, path, rows.schema)
+        assert len(back.inputFiles()) == 1 and back.rdd.getNumPartitions() >= 8
+        assert back.count() == 20_000 and back.exceptAll(rows).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_csv_of_other_tools_keeps_quoted_breaks(spark, scratch, tmp_path):
+    # A made-up file with a quoted line break and a plain backslash.
+    (tmp_path / "a.csv").write_text('id,s\n1,"one\ntwo"\n2,C:\\new\n')
+    got = csv_read(spark, str(tmp_path), quoted_breaks=True).orderBy("id").collect()
+    assert [(r.id, r.s) for r in got] == [(1, "one\ntwo"), (2, "C:\\new")]
