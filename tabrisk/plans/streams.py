@@ -19,6 +19,7 @@ from tabrisk.streaming.jobs import (
     current_table_stream,
     decision_monitor_stream,
     intake_counts_stream,
+    matched_outcomes,
     outcome_matching_stream,
     request_scoring_stream,
 )
@@ -74,7 +75,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application feed upserted into a current table by a checkpointed stream."""
-    base = job_dir(spark, "application_upserts", data_dir)
+    base = job_dir(spark, "application_changes", data_dir)
     folder, glob = _source(spark, data_dir, "applications")
     schema = _schema(spark, data_dir, "applications")
     current_table_stream(spark, folder, schema, "application_id", "received_at",
@@ -84,7 +85,7 @@ def current_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_outcome_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged decisions with the outcome of their application, matched as both feeds arrive."""
-    base = job_dir(spark, "outcome_matching", data_dir)
+    base = job_dir(spark, "outcome_changes", data_dir)
     feeds = [(_source(spark, data_dir, name), _schema(spark, data_dir, name)) for name in ("decisions", "applications")]
     outcome_matching_stream(spark, *feeds[0], *feeds[1], f"{base}/table", f"{base}/checkpoint").awaitTermination()
     return matched_decisions(read_upserted(spark, f"{base}/table", MATCHED_SCHEMA))
@@ -92,6 +93,6 @@ def stream_outcome_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matched_decisions(table: DataFrame) -> DataFrame:
     """The decisions of an outcome-matching table whose outcome is known."""
-    known = table.where(F.col("decision_id").isNotNull() & F.col("label").isNotNull())
-    return known.select("decision_id", "model_version", "decided_at", "prediction", "label",
-                        (F.col("prediction") == F.col("label")).alias("correct"))
+    return matched_outcomes(table).select(
+        "decision_id", "model_version", "decided_at", "prediction", "label",
+        (F.col("prediction") == F.col("label")).alias("correct"))

@@ -8,7 +8,7 @@ that tolerates a replayed micro-batch:
   output mode, overwrite), so a replay rewrites the same table;
 - row outputs use the file sink, whose commit log makes appends
   exactly-once;
-- upserted tables merge each batch into the buckets it touches, and
+- upserted tables gain a small file of changes for each batch, and
   merging a batch again changes nothing.
 
 Stopping a job at any point and starting it again with the same
@@ -147,8 +147,8 @@ def current_table_stream(spark: SparkSession, source: str, schema: T.StructType,
                          file_glob: str = "*.parquet") -> StreamingQuery:
     """Upsert a versioned feed into a current table: the latest version per key wins.
 
-    Each trigger merges its rows into the buckets they belong to, so the
-    table after any batch equals the latest-version reduction of every row
+    Each trigger adds its rows as changes, at a cost that follows the batch and not
+    the table.  The table after any batch equals the latest-version reduction of every row
     received so far.  Read it with ``read_upserted``.
     """
     feed = read_stream(spark, source, schema, files_per_trigger, file_glob)
@@ -169,13 +169,10 @@ MATCHED_SCHEMA = T.StructType([
 ])
 
 
-def _with_outcomes(rows: DataFrame) -> DataFrame:
-    """Give every decision the label of its application's latest version."""
-    columns = [f.name for f in MATCHED_SCHEMA.fields]
-    versions = rows.where("decision_id is null")
-    outcomes = versions.select("application_id", "label")
-    decided = rows.where("decision_id is not null").drop("label").join(outcomes, "application_id", "left")
-    return versions.select(*columns).union(decided.select(*columns))
+def matched_outcomes(table: DataFrame) -> DataFrame:
+    """Each logged decision of an outcome-matching table with the label of its application's latest version."""
+    outcomes = table.where("decision_id is null and label is not null").select("application_id", "label")
+    return table.where("decision_id is not null").drop("label", "received_at").join(outcomes, "application_id")
 
 
 def outcome_matching_stream(spark: SparkSession, decisions: tuple[str, str], decision_schema: T.StructType,
@@ -185,9 +182,9 @@ def outcome_matching_stream(spark: SparkSession, decisions: tuple[str, str], dec
     """Match logged decisions with the outcomes of their applications as both arrive.
 
     ``decisions`` and ``applications`` are (folder, file glob).  Both feeds go
-    into one table bucketed by application, so either may come first, however
-    much later the other is, and a corrected outcome reaches the decisions
-    already there.  Rows with a decision and a label are the matched ones.
+    into one table, so either may come first, however much later the other is,
+    and a corrected outcome reaches the decisions already there.  Read the
+    table with ``read_upserted`` and match its rows with ``matched_outcomes``.
     """
     def feed(source: tuple[str, str], schema: T.StructType) -> DataFrame:
         return read_stream(spark, source[0], schema, files_per_trigger, source[1])
@@ -197,4 +194,4 @@ def outcome_matching_stream(spark: SparkSession, decisions: tuple[str, str], dec
     versions = feed(applications, application_schema).select("application_id", "received_at", "label")
     both = logged.unionByName(versions, allowMissingColumns=True).select(*[f.name for f in MATCHED_SCHEMA.fields])
     return _start(both, "append", checkpoint, once, sink=lambda batch, _: merge_batch(
-        batch, table, ["application_id", "decision_id"], "received_at", _with_outcomes))
+        batch, table, ["application_id", "decision_id"], "received_at"))

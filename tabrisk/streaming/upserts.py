@@ -1,67 +1,78 @@
-"""A table kept up to date by merging batches into the buckets they touch.
+"""A table kept up to date by adding a small file of changes for each batch.
 
-Rows are dealt into buckets by a key.  A merge rewrites only the buckets
-that the batch has rows for, under a new folder, and then writes a state:
-one small table that names the current files of every bucket.  Readers take
-the newest state that is whole, so they always see a complete table, also
-while a merge runs or after one was cut short.  The latest version of a row
-wins, so merging a batch again changes nothing.
+The table is a list of runs, oldest first.  Each run holds one row per key: the
+newest of the batches it came from.  A merge writes the batch as a run of its own,
+and joins it with the runs before it only while these are not much larger.  So a
+small batch never rewrites a large table, every row is rewritten only a few times
+(the logarithm of the table's size), and there are never many runs.
 
-Files that no state names any more are left in place for running readers;
+Readers take the newest row per key over all runs.  The list of runs is itself a
+small table, written last; readers take the newest list that is whole, so they
+always see a complete table, also while a merge runs or after one was cut short.
+Merging a batch again changes nothing.
+
+Files that no list names any more are left in place for running readers;
 remove old ``data`` and ``states`` folders on the storage's own schedule.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabrisk.session import newest_whole
 
-BUCKETS = 32
-_BUCKET = "_bucket"
+#: A run is joined with the one before it unless that has this many times its rows.
+GROWTH = 2
+_STATE = "place int, folder string, n_rows long, keys array<string>, version string"
 
 
-def _bucket_files(spark: SparkSession, table: str) -> dict[int, str]:
-    """Bucket -> folder with its current rows."""
+def _runs(spark: SparkSession, table: str) -> list[Row]:
+    """The runs of the last whole merge, oldest first; their number grows with the logarithm of the rows."""
     state = newest_whole(spark, f"{table}/states")
-    return {r.bucket: r.folder for r in spark.read.parquet(state).collect()} if state else {}
+    return spark.read.schema(_STATE).parquet(state).orderBy("place").collect() if state else []
 
 
-def read_upserted(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """The table as its last whole merge left it; empty before the first."""
-    folders = _bucket_files(spark, table).values()
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+def _newest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    by_version = Window.partitionBy(*keys).orderBy(F.col(version).desc_nulls_last())
+    return rows.withColumn("_rank", F.row_number().over(by_version)).where("_rank = 1").drop("_rank")
 
 
-def merge_batch(batch: DataFrame, table: str, keys: Sequence[str], version: str,
-                complete: Callable[[DataFrame], DataFrame] | None = None, buckets: int = BUCKETS) -> None:
-    """Merge ``batch`` into ``table``: per ``keys``, the row with the greatest ``version`` stays.
+def read_upserted(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The table as its last whole merge left it; empty before the first.
 
-    Buckets follow the first key, so rows that share it lie together, and
-    ``complete`` may derive columns of the touched rows from one another.
-    It must return the columns it was given.  ``buckets`` is fixed once the
-    table exists; size it for about a gigabyte each.
+    ``schema`` must hold the key and version columns.
     """
+    runs = _runs(spark, table)
+    if not runs:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*[run.folder for run in runs])
+    return rows if len(runs) == 1 else _newest(rows, runs[-1]["keys"], runs[-1].version)
+
+
+def merge_batch(batch: DataFrame, table: str, keys: Sequence[str], version: str) -> None:
+    """Merge ``batch`` into ``table``: per ``keys``, the row with the greatest ``version`` stays."""
     spark = batch.sparkSession
-    bucket = F.pmod(F.xxhash64(keys[0]), F.lit(buckets)).cast("int")
-    held = _bucket_files(spark, table)
-    touched = [r[0] for r in batch.select(bucket).distinct().collect()]
-    if not touched:
-        return
-    before = [held[b] for b in touched if b in held]
-    rows = batch.unionByName(spark.read.schema(batch.schema).parquet(*before)) if before else batch
-    newest = Window.partitionBy(*keys).orderBy(F.col(version).desc_nulls_last())
-    merged = rows.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank")
-    if complete:
-        merged = complete(merged)
     name = f"{time.time_ns():020d}"
-    data = f"{table}/data/{name}"
-    merged.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(data)
-    state = held | {b: f"{data}/{_BUCKET}={b}" for b in touched}
-    spark.createDataFrame(sorted(state.items()), "bucket int, folder string").coalesce(1).write.parquet(
-        f"{table}/states/{name}")
+
+    def write(rows: DataFrame, folder: str) -> tuple[str, int]:
+        _newest(rows, keys, version).write.parquet(folder)
+        return folder, spark.read.schema(batch.schema).parquet(folder).count()
+
+    folder, size = write(batch, f"{table}/data/{name}")
+    if not size:
+        return
+    kept = [(run.folder, run.n_rows) for run in _runs(spark, table)]
+    joined = [folder]
+    while kept and kept[-1][1] < GROWTH * size:
+        older, rows = kept.pop()
+        joined.append(older)
+        size += rows
+    if len(joined) > 1:
+        folder, size = write(spark.read.schema(batch.schema).parquet(*joined), f"{table}/data/{name}-joined")
+    state = [(place, *run, list(keys), version) for place, run in enumerate([*kept, (folder, size)])]
+    spark.createDataFrame(state, _STATE).coalesce(1).write.parquet(f"{table}/states/{name}")

@@ -1,5 +1,7 @@
 """Streaming jobs resume from their checkpoint without losing or double-counting rows."""
 
+import random
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -120,22 +122,36 @@ def test_csv_round_trip_on_odd_rows(spark, data_root):
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
 
 
-def test_merge_rewrites_touched_buckets_only(spark, scratch):
-    schema = "id long, version int, value string"
+def test_merge_writes_in_proportion_to_the_batch(spark, scratch):
+    schema = spark.createDataFrame([], "id long, version int, value string").schema
     table = f"{scratch}/upserts"
-
-    def merge(*rows):
-        merge_batch(spark.createDataFrame(list(rows), schema), table, ["id"], "version", buckets=8)
-        kept = read_upserted(spark, table, spark.createDataFrame([], schema).schema)
-        return {tuple(r) for r in kept.collect()}, set(kept.inputFiles())
-
-    first = [(i, 1, "a") for i in range(100)]
-    rows, files = merge(*first)
-    assert rows == set(first)
-    rows, after = merge((7, 2, "b"), (8, 0, "late"))
-    assert rows == {r for r in first if r[0] != 7} | {(7, 2, "b")}
-    assert 0 < len(files - after) <= 2
-    assert merge((7, 2, "b"), (8, 0, "late"))[0] == rows
+    rng = random.Random(3)
+    held = {}
+
+    def merge(rows):
+        merge_batch(spark.createDataFrame(rows, schema), table, ["id"], "version")
+        for row in rows:
+            if row[0] not in held or held[row[0]][1] < row[1]:
+                held[row[0]] = row
+        kept = read_upserted(spark, table, schema)
+        assert sorted(map(tuple, kept.collect())) == sorted(held.values())
+        return set(kept.inputFiles())
+
+    files = merge([(i, 1, f"{i} in version 1") for i in range(1000)])
+    merged = 0
+    for batch in range(2, 6):
+        # Ids repeat within and between batches, some rows are older than the table's, some ids are new.
+        rows = {(rng.randrange(1100), batch + rng.choice([0, -3])) for _ in range(20)}
+        rows = [(i, version, f"{i} in version {version}") for i, version in rows]
+        after = merge(rows)
+        assert files <= after
+        merged += len(rows)
+        assert spark.read.parquet(*(after - files)).count() <= merged
+        assert merge(rows) >= files  # a batch that comes again
+        merged += len(rows)
+    merge([(i, 9, "b") for i in range(900)])
+    assert not files & set(read_upserted(spark, table, schema).inputFiles())
+    merge([])
 
 
 def test_outcomes_reach_decisions_in_any_order(spark, data_root, scratch):
