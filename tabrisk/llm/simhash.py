@@ -10,13 +10,13 @@ the text is read, so fingerprints need no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.llm.text import SPACE, whole_text
+from tabrisk.llm.text import SPACE, small_or_shuffled, whole_text
 
 BITS = 128
 SHINGLE_WORDS = 5
@@ -28,12 +28,17 @@ _BLOCK = 127
 #: Texts whose sets of five-word runs are 75% alike differ in 22 bits on average,
 #: with a standard deviation of 4.3; this is two deviations more.
 NEAR_BITS = 31
-_KEY_DIGITS = 5
-#: The digits that make each table's key: all digits in three orders, five at a time.
-_KEYS = [[step * i % _DIGITS for i in range(at, at + _KEY_DIGITS)]
-         for step in (1, 7, 11) for at in range(0, _DIGITS - _KEY_DIGITS + 1, _KEY_DIGITS)]
-_KEY_BITS = 4 * _KEY_DIGITS
-_KEY_FLIPS = 2
+#: Up to this many queries (some 50 MB) go to every executor; more are dealt out in parts.
+MOST_BROADCAST = 1_000_000
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once for each row.
+
+    A column of its own would not do: Spark may move its expression into the
+    function that reads it, which then splits the text again for every word.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _terms(words: Column) -> Column:
@@ -75,16 +80,11 @@ def fingerprint_texts(texts: DataFrame, text: str = "text") -> DataFrame:
     without words, NULL included, share one.  Repeated rows stay repeated, and an
     empty table gives an empty one.
     """
-    others = [F.col(f"`{c}`") for c in texts.columns if c not in (text, "fingerprint")]
     words = F.split(F.btrim(whole_text(f"`{text}`"), F.lit(" \t\n\x0b\f\r")), SPACE)
-    row = F.struct(*others, F.lit(0).alias("_")).alias("row")
-    return (
-        texts.select(row, words.alias("words"))
-        .select("row", _terms(F.col("words")).alias("terms"))
-        .select("row", F.size("terms").alias("n"), _votes(F.col("terms")).alias("votes"))
-        .select(*[F.col("row")[c].alias(c) for c in texts.columns if c not in (text, "fingerprint")],
-                F.concat(*[_bits(F.col("votes"), F.col("n"), half) for half in (0, 1)]).alias("fingerprint"))
-    )
+    fingerprint = _once(words, lambda found: _once(_terms(found), lambda terms: _once(_votes(terms), lambda votes: F.concat(
+        *[_bits(votes, F.size(terms), half) for half in (0, 1)]))))
+    return texts.select(*[F.col(f"`{c}`") for c in texts.columns if c not in (text, "fingerprint")],
+                        fingerprint.alias("fingerprint"))
 
 
 def hamming(a: str, b: str) -> Column:
@@ -138,53 +138,23 @@ def _halves(fingerprints: DataFrame, high: str, low: str) -> DataFrame:
         for name, start in ((high, 1), (low, 17))]).distinct()
 
 
-def _key(high: Column, low: Column, table: int) -> Column:
-    """The bits of a fingerprint that make its key in ``table``."""
-    digits = [F.shiftrightunsigned(low if digit >= 16 else high, 4 * (15 - digit % 16)).bitwiseAND(F.lit(15)).cast("int")
-              for digit in _KEYS[table]]
-    return reduce(lambda key, digit: F.shiftleft(key, 4).bitwiseOR(digit), digits)
-
-
 def find_near(queries: DataFrame, fingerprints: DataFrame, radius: int = NEAR_BITS) -> DataFrame:
-    """Pairs (``query``, ``fingerprint``, ``distance``) of distinct fingerprints within ``radius`` bits, nearly all.
+    """All pairs (``query``, ``fingerprint``, ``distance``) of distinct fingerprints within ``radius`` bits.
 
-    ``find_within`` misses none, but its blocks shrink as the radius grows until
-    most fingerprints share one.  Here a pair is compared if it differs in at most
-    2 of the 20 bits of some table's key.  Of the pairs 22 bits apart that finds
-    over 99%, of those 31 bits apart about four in five.  Each query is looked up
-    under all keys that near its own, so it pays to have few queries.
+    The blocks of ``find_within`` shrink as the radius grows, until most
+    fingerprints share one.  For such a radius every query is compared with every
+    fingerprint, so that none is missed.  It pays to have few queries: they go to
+    every executor, and the fingerprints stay where they are.
     """
-    tables = range(len(_KEYS))
-    flips = [sum(1 << bit for bit in bits) for n in range(_KEY_FLIPS + 1) for bits in combinations(range(_KEY_BITS), n)]
-
-    def keyed(halves: DataFrame, high: str, low: str) -> DataFrame:
-        keys = [F.lit(table << _KEY_BITS).bitwiseOR(_key(F.col(high), F.col(low), table)) for table in tables]
-        return halves.select(high, low, F.explode(F.array(*keys)).alias("key"))
-
-    left = (
-        keyed(_halves(queries, "query_high", "query_low"), "query_high", "query_low")
-        .withColumn("flip", F.explode(F.array(*map(F.lit, flips))))
-        .select("query_high", "query_low", F.col("key").bitwiseXOR(F.col("flip")).alias("key"))
-    )
     high, low = (F.col(f"query_{half}").bitwiseXOR(F.col(half)) for half in ("high", "low"))
     distance = F.bit_count(high) + F.bit_count(low)
 
-    def apart(table: int) -> Column:
-        masks = [sum(15 << 4 * (15 - digit % 16) for digit in _KEYS[table] if digit // 16 == half) for half in (0, 1)]
-        signed = [mask - (mask >> 63 << 64) for mask in masks]
-        return F.bit_count(high.bitwiseAND(F.lit(signed[0]))) + F.bit_count(low.bitwiseAND(F.lit(signed[1])))
-
-    # A pair that meets in several tables counts in the first.
-    first = reduce(lambda a, b: a & b, [
-        (F.shiftright("key", _KEY_BITS) <= table) | (apart(table) > _KEY_FLIPS) for table in tables])
-
     def text(high: str, low: str) -> Column:
         return F.concat(*[F.lpad(F.hex(half), 16, "0") for half in (high, low)])
 
     return (
-        # Both sides grow with their input, far beyond what Spark expects of an explode, so neither is broadcast.
-        left.join(keyed(_halves(fingerprints, "high", "low"), "high", "low").hint("merge"), "key")
-        .where((distance <= radius) & first)
+        _halves(fingerprints, "high", "low")
+        .join(small_or_shuffled(_halves(queries, "query_high", "query_low"), MOST_BROADCAST), distance <= radius)
         .select(text("query_high", "query_low").alias("query"), text("high", "low").alias("fingerprint"),
                 distance.alias("distance"))
     )

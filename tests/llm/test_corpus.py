@@ -206,8 +206,24 @@ def test_near_search_finds_what_comparing_all_finds(spark):
     expected = {(f"{a:032X}", f"{b:032X}", d) for a in values for b in copies + values
                 if (d := (a ^ b).bit_count()) <= simhash.NEAR_BITS}
     found = [tuple(r) for r in simhash.find_near(table(values), table(copies + values)).collect()]
-    assert len(found) == len(set(found)) and set(found) <= expected
-    assert len(found) >= 0.97 * len(expected) and len(expected) > 0.95 * (len(copies) + len(values))
+    assert len(found) == len(set(found)) and set(found) == expected
+    assert len(expected) > 0.95 * (len(copies) + len(values))
+
+
+@pytest.mark.parametrize("most", [30, 1000])
+def test_near_search_misses_no_pair_at_its_radius(spark, monkeypatch, most):
+    """Made-up fingerprints exactly 31 and 32 bits apart, searched with queries sent everywhere and dealt out."""
+    monkeypatch.setattr(simhash, "MOST_BROADCAST", most)
+    rng = random.Random(8)
+    values = [rng.getrandbits(128) for _ in range(100)]
+    copies = {v: [v ^ sum(1 << bit for bit in rng.sample(range(128), n)) for n in (31, 31, 32)] for v in values}
+
+    def table(numbers):
+        return spark.createDataFrame([(f"{n:032X}",) for n in numbers], "fingerprint string")
+
+    found = simhash.find_near(table(values), table(c for near in copies.values() for c in near), 31).collect()
+    assert sorted(tuple(r) for r in found) == sorted((f"{v:032X}", f"{c:032X}", 31) for v in values for c in copies[v][:2])
+    assert simhash.find_near(table(values).where("false"), table(values)).count() == 0
 
 
 def test_url_rules(spark):
