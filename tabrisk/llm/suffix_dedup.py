@@ -34,6 +34,8 @@ from tabrisk.session import stored
 LENGTH = 100
 GRAM = 32
 SHARD_BYTES = 1 << 20
+#: A task passes its segments on once it holds this many (some 15 MB).
+MOST_SEGMENTS = 50_000
 #: Up to this many documents' segment lists (some 100 MB) go to every executor; more are joined by a shuffle.
 MOST_BROADCAST = 200_000
 
@@ -80,21 +82,28 @@ def _digest(text: bytes) -> int:
 
 
 def _segment_counts(rows: DataFrame, kind: str) -> DataFrame:
-    """``anchor``, ``segment`` (digest), ``first_id`` and ``n``, combined within each batch of documents."""
+    """``anchor``, ``segment`` (digest), ``first_id`` and ``n``, combined within each run of documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[tuple[int, int], list] = {}
-            for owner, body in zip(batch.column("id").to_pylist(), batch.column("body")):
-                body = body.as_py()
+
+            def taken() -> pa.RecordBatch:
+                digests, anchors = zip(*found) if found else ((), ())
+                owners, counts = zip(*found.values()) if found else ((), ())
+                return pa.RecordBatch.from_arrays(
+                    [pa.array(anchors, pa.int64()), pa.array(digests, pa.int64()),
+                     pa.array(owners, batch.schema.field("id").type), pa.array(counts, pa.int64())],
+                    names=["anchor", "segment", "first_id", "n"])
+
+            for owner, body in zip(batch.column("id"), batch.column("body")):
+                owner, body = owner.as_py(), body.as_py()
                 for anchor, start, size in segments(body):
                     seen = found.setdefault((_digest(body[start:start + size]), anchor), [owner, 0])
                     seen[0], seen[1] = min(seen[0], owner), seen[1] + 1
-            digests, anchors = zip(*found) if found else ((), ())
-            owners, counts = zip(*found.values()) if found else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchors, pa.int64()), pa.array(digests, pa.int64()),
-                 pa.array(owners, batch.schema.field("id").type), pa.array(counts, pa.int64())],
-                names=["anchor", "segment", "first_id", "n"])
+                    if len(found) >= MOST_SEGMENTS:
+                        yield taken()
+                        found.clear()
+            yield taken()
 
     return rows.mapInArrow(count, f"anchor long, segment long, first_id {kind}, n long")
 
@@ -104,17 +113,24 @@ def _segment_rows(rows: DataFrame, kind: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
+
+            def taken() -> pa.RecordBatch:
+                digests, at, starts, sizes, again = zip(*out) if out else [()] * 5
+                return pa.RecordBatch.from_arrays(
+                    [pa.array(digests, pa.int64()), batch.column("id").take(pa.array(at, pa.int64())),
+                     pa.array(starts, pa.int32()), pa.array(sizes, pa.int32()), pa.array(again, pa.bool_())],
+                    names=["segment", "id", "start", "size", "again"])
+
             for at, body in enumerate(batch.column("body")):
                 body, seen = body.as_py(), set()
                 for _, start, size in segments(body):
                     digest = _digest(body[start:start + size])
                     out.append((digest, at, start, size, digest in seen))
                     seen.add(digest)
-            digests, at, starts, sizes, again = zip(*out) if out else [()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(digests, pa.int64()), batch.column("id").take(pa.array(at, pa.int64())),
-                 pa.array(starts, pa.int32()), pa.array(sizes, pa.int32()), pa.array(again, pa.bool_())],
-                names=["segment", "id", "start", "size", "again"])
+                    if len(out) >= MOST_SEGMENTS:
+                        yield taken()
+                        out.clear()
+            yield taken()
 
     return rows.mapInArrow(read, f"segment long, id {kind}, start int, size int, again boolean")
 

@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabrisk.llm import (
@@ -194,6 +195,27 @@ def test_fingerprints_and_search(spark, texts):
     assert {(r["query"], r.fingerprint) for r in simhash.find_within(prints, prints, 20).collect()} == expected
 
 
+def test_tasks_hold_few_segments_at_a_time(texts, monkeypatch):
+    """A batch with many segments leaves in several parts, which together hold all of them."""
+    class Rows:
+        def mapInArrow(self, read, schema):
+            bodies = [(t or "").encode() for t in texts]
+            batch = pa.RecordBatch.from_arrays([pa.array(range(len(bodies)), pa.int64()), pa.array(bodies, pa.binary())], ["id", "body"])
+            return list(read([batch]))
+
+    def parts(most):
+        monkeypatch.setattr(suffix_dedup, "MOST_SEGMENTS", most)
+        return suffix_dedup._segment_counts(Rows(), "long"), suffix_dedup._segment_rows(Rows(), "long")
+
+    for whole, small in zip(parts(10**9), parts(10)):
+        assert len(whole) == 1 and len(small) > 1 and max(part.num_rows for part in small) == 10
+        sums = []
+        for found in (whole, small):
+            rows = [row for part in found for row in part.to_pylist()]
+            sums.append(sum(row["n"] for row in rows) if "n" in rows[0] else rows)
+        assert sums[0] == sums[1]
+
+
 def test_near_search_finds_what_comparing_all_finds(spark):
     """Made-up fingerprints, each with copies that differ as those of texts 75% alike do."""
     rng = random.Random(6)
