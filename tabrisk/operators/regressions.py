@@ -45,9 +45,11 @@ def modelling_sets(rows: DataFrame, spec: ModelSpec, keep: Sequence[str] = ()) -
     for column in spec.numeric:
         coded = coded.where(~is_missing(column, types[column]))
     inputs = F.array(*[F.col(c).cast("double") for c in spec.features])
-    # A set without training rows has no codes and no model.
+    # A set without training rows has no codes and no model.  Rows of one set lie together, so that
+    # each step of a fit handles thousands at once.
     return stored(coded.where(F.col(spec.coded[0]).isNotNull()).select(
-        "set", "is_train", F.col(spec.label).cast("int").alias(spec.label), *keep, inputs.alias("x")))
+        "set", "is_train", F.col(spec.label).cast("int").alias(spec.label), *keep, inputs.alias("x"))
+        .sortWithinPartitions("set"))
 
 
 @dataclass
@@ -127,27 +129,31 @@ def _derivatives(training: DataFrame, at: list[tuple]) -> dict[int, tuple[float,
     upper = np.triu_indices(width)
     label = training.columns[1]
 
+    by_set: dict[int, list] = {}
+    for i, own, deviations, point in at:
+        by_set.setdefault(own, []).append((i, deviations, point))
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {i: np.zeros(1 + width + len(upper[0])) for i, *_ in at}
         for batch in batches:
             sets, labels = batch["set"].to_numpy(), batch[label].to_numpy()
             raw = batch["x"].flatten().to_numpy().reshape(len(batch), width - 1)
-            for i, own, deviations, point in at:
-                rows = sets == own
-                if not rows.any():
-                    continue
-                scaled = np.divide(raw[rows], deviations, out=np.zeros((rows.sum(), width - 1)), where=deviations > 0)
-                inputs = np.column_stack([scaled, np.ones(len(scaled))])
-                margins, good = inputs @ point, labels[rows]
-                shares = 1 / (1 + np.exp(-np.clip(margins, -500, 500)))
-                sums[i][0] += (np.logaddexp(0, margins) - good * margins).sum()
-                sums[i][1:width + 1] += inputs.T @ (good - shares)
-                sums[i][width + 1:] += (inputs.T @ (inputs * (shares * (1 - shares))[:, None]))[upper]
+            for own in np.unique(sets).tolist():
+                rows, deviations = sets == own, by_set[own][0][1]
+                inputs, good = np.ones((np.count_nonzero(rows), width)), labels[rows]
+                inputs[:, :-1] = np.divide(raw[rows], deviations, out=np.zeros((len(good), width - 1)), where=deviations > 0)
+                for i, _, point in by_set[own]:
+                    margins = inputs @ point
+                    small = np.exp(-np.abs(margins))
+                    shares = np.where(margins > 0, 1.0, small) / (1 + small)
+                    sums[i][0] += (np.log1p(small) + np.maximum(margins, 0) - good * margins).sum()
+                    sums[i][1:width + 1] += inputs.T @ (good - shares)
+                    sums[i][width + 1:] += (inputs.T @ (inputs * (shares * (1 - shares))[:, None]))[upper]
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(sums), pa.int32()), pa.array([s.tolist() for s in sums.values()], pa.list_(pa.float64()))],
             names=["fit", "sums"])
 
-    parts = training.mapInArrow(add_up, "fit int, sums array<double>")
+    parts = training.where(F.col("set").isin(list(by_set))).mapInArrow(add_up, "fit int, sums array<double>")
     totals = parts.groupBy("fit").agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(1 + width + len(upper[0]))]).alias("sums"))
     found = {row["fit"]: np.array(row["sums"]) for row in totals.collect()}
     return {i: (sums[0], sums[1:width + 1], sums[width + 1:]) for i, sums in found.items()}

@@ -45,3 +45,11 @@ def test_a_set_with_one_label_predicts_it(spark, rows):
     table = modelling_sets(each, SPEC)
     fit, = fit_sets(table, [0.01])
     assert score_sets(table, [(0, 4, fit.weights(9))]).where("prob_good < 0.999").count() == 0
+
+
+def test_rows_of_one_set_lie_together(spark, rows):
+    each = rows.withColumn("set", F.explode(F.sequence(F.lit(0), F.lit(2)))).withColumn("is_train", F.expr("set != part"))
+    parts: dict[int, list] = {}
+    for row in modelling_sets(each, SPEC).select("set", F.spark_partition_id().alias("at")).collect():
+        parts.setdefault(row.at, []).append(row.set)
+    assert all(sets == sorted(sets) for sets in parts.values())
