@@ -29,6 +29,11 @@ from tabrisk.session import stored
 #: A fit has converged when no weight moves by more than this.
 TOLERANCE = 1e-10
 
+#: Rows in a packed block.  Spark hands 10,000 blocks to Python at once, some 50 MB with eight inputs.
+BLOCK_ROWS = 64
+#: Blocks multiplied together, few enough to stay in the processor's cache.
+BLOCKS_AT_ONCE = 64
+
 
 def modelling_sets(rows: DataFrame, spec: ModelSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Rows made ready for ``fit_sets`` and ``score_sets``, and stored.
@@ -96,11 +101,12 @@ def fit_sets(table: DataFrame, reg_params: Sequence[float], max_steps: int = 100
             running.add(i)
         fit.path.append(start)
 
-    training = table.where("is_train").select("set", label, "x")
+    learning = {fits[i].set: fits[i].deviations for i in running}
+    blocks = packed_rows(table.where("is_train").select("set", label, "x"), learning) if running else None
     passes = 0
     while running and passes < max_steps:
         passes += 1
-        found = _derivatives(training, [(i, fits[i].set, fits[i].deviations, points[i]) for i in sorted(running)])
+        found = _derivatives(blocks, [(i, fits[i].set, points[i]) for i in sorted(running)])
         for i, (loss, gradient, triangle) in found.items():
             fit, n, here = fits[i], sizes[fits[i].set]["n"], points[i]
             penalty = np.append(np.full(width - 1, fit.reg_param), 0.0)
@@ -123,37 +129,66 @@ def fit_sets(table: DataFrame, reg_params: Sequence[float], max_steps: int = 100
     return fits
 
 
-def _derivatives(training: DataFrame, at: list[tuple]) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
-    """Summed loss, gradient and upper triangle of second derivatives of each fit at its point, in one scan."""
-    width = len(at[0][3])
-    upper = np.triu_indices(width)
+def packed_rows(training: DataFrame, deviations: dict[int, np.ndarray]) -> DataFrame:
+    """The training rows packed and stored, ``BLOCK_ROWS`` of one set to a block.
+
+    A block is a matrix of doubles: the inputs per deviation, 1 for the intercept, and the label.
+    Each step then reads a few large values instead of every number by itself.
+    """
     label = training.columns[1]
 
-    by_set: dict[int, list] = {}
-    for i, own, deviations, point in at:
-        by_set.setdefault(own, []).append((i, deviations, point))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets, raw = batch["set"].to_numpy(), batch["x"].flatten().to_numpy().reshape(len(batch), -1)
+            labels, owners, blocks = batch[label].to_numpy(), [], []
+            for own in np.unique(sets).tolist():
+                rows, scale = sets == own, deviations[own]
+                packed = np.ones((np.count_nonzero(rows), len(scale) + 2))
+                packed[:, :-2] = np.divide(raw[rows], scale, out=np.zeros((len(packed), len(scale))), where=scale > 0)
+                packed[:, -1] = labels[rows]
+                cut = [packed[at:at + BLOCK_ROWS].tobytes() for at in range(0, len(packed), BLOCK_ROWS)]
+                owners += [own] * len(cut)
+                blocks += cut
+            yield pa.RecordBatch.from_arrays([pa.array(owners, pa.int32()), pa.array(blocks, pa.binary())], names=["set", "block"])
+
+    return stored(training.where(F.col("set").isin(list(deviations))).mapInArrow(pack, "set int, block binary"))
+
+
+def _derivatives(blocks: DataFrame, at: list[tuple[int, int, np.ndarray]]) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
+    """Summed loss, gradient and upper triangle of second derivatives of each fit at its point, in one scan.
+
+    ``at`` holds (fit, set, point).
+    """
+    width = len(at[0][2])
+    upper = np.triu_indices(width)
+    by_set: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for i, own, point in at:
+        by_set.setdefault(own, []).append((i, point))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {i: np.zeros(1 + width + len(upper[0])) for i, *_ in at}
         for batch in batches:
-            sets, labels = batch["set"].to_numpy(), batch[label].to_numpy()
-            raw = batch["x"].flatten().to_numpy().reshape(len(batch), width - 1)
+            sets = batch["set"].to_numpy()
             for own in np.unique(sets).tolist():
-                rows, deviations = sets == own, by_set[own][0][1]
-                inputs, good = np.ones((np.count_nonzero(rows), width)), labels[rows]
-                inputs[:, :-1] = np.divide(raw[rows], deviations, out=np.zeros((len(good), width - 1)), where=deviations > 0)
-                for i, _, point in by_set[own]:
-                    margins = inputs @ point
+                points = np.array([point for _, point in by_set[own]]).T
+                packed = batch["block"].filter(pa.array(sets == own)).to_pylist()
+                for first in range(0, len(packed), BLOCKS_AT_ONCE):
+                    rows = np.frombuffer(b"".join(packed[first:first + BLOCKS_AT_ONCE])).reshape(-1, width + 1)
+                    inputs, good = np.ascontiguousarray(rows[:, :-1]), rows[:, -1:]
+                    margins = inputs @ points
                     small = np.exp(-np.abs(margins))
                     shares = np.where(margins > 0, 1.0, small) / (1 + small)
-                    sums[i][0] += (np.log1p(small) + np.maximum(margins, 0) - good * margins).sum()
-                    sums[i][1:width + 1] += inputs.T @ (good - shares)
-                    sums[i][width + 1:] += (inputs.T @ (inputs * (shares * (1 - shares))[:, None]))[upper]
+                    losses = (np.log1p(small) + np.maximum(margins, 0) - good * margins).sum(axis=0)
+                    gradients, curvatures = inputs.T @ (good - shares), shares * (1 - shares)
+                    for k, (i, _) in enumerate(by_set[own]):
+                        sums[i][0] += losses[k]
+                        sums[i][1:width + 1] += gradients[:, k]
+                        sums[i][width + 1:] += (inputs.T @ (inputs * curvatures[:, k:k + 1]))[upper]
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(sums), pa.int32()), pa.array([s.tolist() for s in sums.values()], pa.list_(pa.float64()))],
             names=["fit", "sums"])
 
-    parts = training.where(F.col("set").isin(list(by_set))).mapInArrow(add_up, "fit int, sums array<double>")
+    parts = blocks.where(F.col("set").isin(list(by_set))).mapInArrow(add_up, "fit int, sums array<double>")
     totals = parts.groupBy("fit").agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(1 + width + len(upper[0]))]).alias("sums"))
     found = {row["fit"]: np.array(row["sums"]) for row in totals.collect()}
     return {i: (sums[0], sums[1:width + 1], sums[width + 1:]) for i, sums in found.items()}

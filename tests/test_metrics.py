@@ -104,6 +104,13 @@ def test_grouped_auc_and_roc_match_brute_force(spark):
         assert areas[g] == pytest.approx(got[g], abs=1e-12)
 
 
+def test_auc_shuffles_bucketed_scores_once(spark):
+    """Bucket totals are added to the buckets' sums, not joined back to every score."""
+    df = spark.range(3000).selectExpr("id % 3 AS g", "cast(id % 2 AS int) AS label", "rand(1) AS p")
+    plan = exact_auc(df, ["g"], "p", buckets=4)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange rangepartitioning") == 1
+
+
 def test_binned_auc_exact_with_few_scores_and_close_otherwise(spark):
     rng = random.Random(3)
     rows = [(rng.randint(0, 1), rng.random()) for _ in range(5000)]

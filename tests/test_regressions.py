@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabrisk.operators.model import ModelSpec, fit_pipeline
-from tabrisk.operators.regressions import fit_sets, modelling_sets, score_sets
+from tabrisk.operators.regressions import fit_sets, modelling_sets, packed_rows, score_sets
 
 SPEC = ModelSpec(numeric=("x", "k"), categorical=("c",), coded=("c_code",))
 
@@ -53,3 +53,13 @@ def test_rows_of_one_set_lie_together(spark, rows):
     for row in modelling_sets(each, SPEC).select("set", F.spark_partition_id().alias("at")).collect():
         parts.setdefault(row.at, []).append(row.set)
     assert all(sets == sorted(sets) for sets in parts.values())
+
+
+def test_steps_read_packed_rows(spark, rows):
+    each = rows.withColumn("set", F.explode(F.sequence(F.lit(0), F.lit(2)))).withColumn("is_train", F.expr("set != part"))
+    training = modelling_sets(each, SPEC).where("is_train").select("set", "label", "x").coalesce(1)
+    blocks = packed_rows(training, {s: np.array([2.0, 1.0, 0.0]) for s in range(3)}).collect()
+    assert len(blocks) < training.count() / 20
+    found = sorted((b["set"], *row) for b in blocks for row in np.frombuffer(b["block"]).reshape(-1, 5).tolist())
+    # An input that never varies counts as 0; then come the intercept's 1 and the label.
+    assert found == sorted((r.set, r.x[0] / 2, r.x[1], 0.0, 1.0, float(r.label)) for r in training.collect())
